@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from urbanmove.functions import parse_us_date
 from urbanmove.operators.reshape import unpivot_groups
-from urbanmove.operators.windows import running_total
+from urbanmove.operators.windows import running_total, trailing_mean
 from urbanmove.sources import tables
 
 # Borough column prefixes in the case file, in output order.
@@ -72,3 +72,39 @@ def cumulative_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative case table keyed by a real date: the case input of every join."""
     return case_series_of(tables.case_counts(spark, data_dir, ["date_of_interest", *CASE_COLUMNS]))
+
+
+def _loaded_case_areas(loaded: DataFrame) -> DataFrame:
+    """One row per loaded date and area with that area's new cases."""
+    groups = [("Total", ["case_count"])] + [(AREA_OF_PREFIX[b], [f"{b}_case_count"]) for b in BOROUGH_PREFIXES]
+    return unpivot_groups(loaded, ["date"], groups, "area", ["new_cases"])
+
+
+def cases_7day_average_of(loaded: DataFrame) -> DataFrame:
+    """Seven-day trailing mean of new cases per area over the loaded dates (absent dates are not zeros)."""
+    long = _loaded_case_areas(loaded)
+    return trailing_mean(long, "date", "new_cases", partition_by=["area"]).select(
+        "date", "area", "new_cases", "days_in_window", "avg_7day"
+    )
+
+
+def cumulative_cases_by_borough_of(loaded: DataFrame) -> DataFrame:
+    """Running case totals per area in long form, ready to join on (date, area)."""
+    long = _loaded_case_areas(loaded)
+    return running_total(long, "date", {"new_cases": "cumulative_cases"}, partition_by=["area"]).select(
+        "date", "area", "new_cases", "cumulative_cases"
+    )
+
+
+def cases_7day_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day trailing mean of daily new cases, citywide and per borough."""
+    from urbanmove.plans.ingest import loaded_cases
+
+    return cases_7day_average_of(loaded_cases(spark, data_dir))
+
+
+def cumulative_cases_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running case totals in long form, one series per area."""
+    from urbanmove.plans.ingest import loaded_cases
+
+    return cumulative_cases_by_borough_of(loaded_cases(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanmove.functions import in_year, iso_week, iso_weekday, month_key, parse_count, parse_iso_date, parse_us_date
-from urbanmove.functions import round2
+from urbanmove.functions import round2, safe_ratio
 from urbanmove.operators.aggregates import mean_by, sum_measures
 from urbanmove.operators.joins import align_by_iso_weekday
 from urbanmove.plans.cases import case_areas_of, case_series
@@ -156,3 +156,96 @@ def turnstile_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_sort_key(date_col: str = "date"):
     """Sort key of the ridership comparison files: ISO week, weekday, then date."""
     return [iso_week(F.col(date_col)), iso_weekday(F.col(date_col)), F.col(date_col)]
+
+
+def rail_ridership(spark: SparkSession, data_dir: str, agency: str = DEFAULT_AGENCY) -> DataFrame:
+    """Rows of one agency with the date parsed (see :func:`agency_ridership_of`)."""
+    return _rail(spark, data_dir, agency)
+
+
+def turnstile_year_over_year_of(daily: DataFrame, year: int = 2020, base_year: int = 2019) -> DataFrame:
+    """Citywide daily entries and exits beside every prior-year day with the same ISO week and weekday."""
+    current = daily.filter(in_year(F.col("date"), year))
+    base = daily.filter(in_year(F.col("date"), base_year)).select(
+        F.col("date").alias("base_date"), F.col("entries").alias("baseline_entries"), F.col("exits").alias("baseline_exits")
+    )
+    return align_by_iso_weekday(current, base).select(
+        "date", "entries", "exits", "baseline_entries", "baseline_exits",
+        safe_ratio("entries", "baseline_entries").alias("entries_ratio"),
+    )
+
+
+def turnstile_borough_year_over_year_of(by_borough: DataFrame, year: int = 2020, base_year: int = 2019) -> DataFrame:
+    """Per-borough daily entries and exits beside the borough's aligned prior-year day."""
+    five = by_borough.filter(F.col("borough").isin(*BOROUGHS))
+    current = five.filter(in_year(F.col("date"), year))
+    base = five.filter(in_year(F.col("date"), base_year)).select(
+        "borough",
+        F.col("date").alias("base_date"),
+        F.col("entries").alias("baseline_entries"),
+        F.col("exits").alias("baseline_exits"),
+    )
+    return align_by_iso_weekday(current, base, extra_keys=["borough"]).select(
+        "date", "borough", "entries", "exits", "baseline_entries", "baseline_exits",
+        safe_ratio("entries", "baseline_entries").alias("entries_ratio"),
+    )
+
+
+def turnstile_borough_monthly_of(by_borough: DataFrame) -> DataFrame:
+    """Mean daily entries and exits per month and borough text, over the days present."""
+    return mean_by(
+        by_borough.withColumn("month", month_key("date")),
+        ["month", "borough"],
+        {"entries": "avg_entries", "exits": "avg_exits"},
+        count_name="days",
+    )
+
+
+def borough_entry_share_of(by_borough: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each borough's entries over the day's citywide entries (other codes included in the city)."""
+    city = daily.select("date", F.col("entries").alias("city_entries"))
+    return (
+        by_borough.filter(F.col("borough").isin(*BOROUGHS))
+        .join(city, "date", "inner")
+        .select("date", "borough", "entries", "city_entries", safe_ratio("entries", "city_entries").alias("share"))
+    )
+
+
+def ridership_recovery_monthly_of(loaded: DataFrame) -> DataFrame:
+    """Per agency text and month: days with a current count, their sums and current / baseline."""
+    reported = F.col("current").isNotNull()
+    out = loaded.groupBy("agency", month_key("date").alias("month")).agg(
+        F.count_if(reported).alias("days"),
+        F.sum(F.when(reported, F.col("current"))).alias("current_sum"),
+        F.sum(F.when(reported, F.col("baseline"))).alias("baseline_sum"),
+    )
+    ratio = F.when(F.col("days") > 0, safe_ratio("current_sum", "baseline_sum"))
+    return out.withColumn("ratio", ratio)
+
+
+def turnstile_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2020 citywide subway days beside the aligned 2019 days."""
+    return turnstile_year_over_year_of(turnstile_daily(spark, data_dir))
+
+
+def turnstile_borough_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-borough 2020 subway days beside the aligned 2019 days."""
+    return turnstile_borough_year_over_year_of(turnstile_by_borough(spark, data_dir))
+
+
+def turnstile_borough_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily subway entries and exits per borough and month."""
+    return turnstile_borough_monthly_of(turnstile_by_borough(spark, data_dir))
+
+
+def borough_entry_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each borough's share of citywide subway entries per day."""
+    by_borough = turnstile_by_borough(spark, data_dir)
+    return borough_entry_share_of(by_borough, turnstile_daily_of(by_borough))
+
+
+def ridership_recovery_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly ridership of every agency as a fraction of its baseline."""
+    from urbanmove.plans.ingest import loaded_ridership
+
+    return ridership_recovery_monthly_of(loaded_ridership(spark, data_dir))
