@@ -79,7 +79,15 @@ def loaded_trips_of(raw: DataFrame) -> DataFrame:
     values; ``file_month`` is the month of the delivering file, so a file's
     late rows keep their own times but their file's month.
     """
-    checked = _trip_checks(raw.distinct()).filter(_trip_reason().isNull())
+    return validated_trips_of(raw.distinct())
+
+
+def validated_trips_of(rows: DataFrame) -> DataFrame:
+    """Typed trip rows with parseable times and duration >= 0 (no de-duplication).
+
+    Row-wise only, so it also applies to a stream that was de-duplicated upstream.
+    """
+    checked = _trip_checks(rows).filter(_trip_reason().isNull())
     out = [
         F.col("__start").alias("starttime") if f.name == "starttime"
         else F.col("__stop").alias("stoptime") if f.name == "stoptime"
