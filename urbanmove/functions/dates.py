@@ -70,18 +70,18 @@ def try_parse_reading_time(c) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(c, US_READING_FORM, i)
 
-    hour12 = part(4).cast("int")
+    hour12 = part(4).try_cast("int")
     hour_ok = (hour12 >= 1) & (hour12 <= 12)
     hour24 = F.when(part(7) == "PM", hour12 % 12 + 12).otherwise(hour12 % 12)
     return F.when(
         c.rlike(US_READING_FORM) & hour_ok,
         F.try_make_timestamp_ntz(
-            part(3).cast("int"),
-            part(1).cast("int"),
-            part(2).cast("int"),
+            part(3).try_cast("int"),
+            part(1).try_cast("int"),
+            part(2).try_cast("int"),
             hour24,
-            part(5).cast("int"),
-            part(6).cast("decimal(8,6)"),
+            part(5).try_cast("int"),
+            part(6).try_cast("decimal(8,6)"),
         ),
     )
 
@@ -96,12 +96,12 @@ def try_parse_trip_time(c) -> Column:
     return F.when(
         c.rlike(TRIP_TIME_FORM),
         F.try_make_timestamp_ntz(
-            part(1).cast("int"),
-            part(2).cast("int"),
-            part(3).cast("int"),
-            part(4).cast("int"),
-            part(5).cast("int"),
-            part(6).cast("decimal(8,6)"),
+            part(1).try_cast("int"),
+            part(2).try_cast("int"),
+            part(3).try_cast("int"),
+            part(4).try_cast("int"),
+            part(5).try_cast("int"),
+            part(6).try_cast("decimal(8,6)"),
         ),
     )
 
