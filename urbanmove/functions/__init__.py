@@ -6,10 +6,12 @@ from urbanmove.functions.dates import (
     in_year,
     in_years,
     iso_week,
+    iso_week_key,
     iso_week_year,
     iso_weekday,
     is_weekend,
     month_key,
+    period_key,
     parse_iso_date,
     parse_us_date,
     try_parse_iso_date,
@@ -36,12 +38,14 @@ __all__ = [
     "is_weekend",
     "is_whole_number",
     "iso_week",
+    "iso_week_key",
     "iso_week_year",
     "iso_weekday",
     "month_key",
     "parse_count",
     "parse_iso_date",
     "parse_us_date",
+    "period_key",
     "round2",
     "safe_ratio",
     "try_parse_iso_date",

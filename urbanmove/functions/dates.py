@@ -153,3 +153,17 @@ def is_weekend(d) -> Column:
 def day_type(d) -> Column:
     """``'weekend'`` on Saturday and Sunday, else ``'weekday'``."""
     return F.when(is_weekend(d), F.lit("weekend")).otherwise(F.lit("weekday"))
+
+
+def iso_week_key(d) -> Column:
+    """The calendar key (ISO week, ISO weekday) as a struct."""
+    return F.struct(iso_week(d).alias("week"), iso_weekday(d).alias("weekday"))
+
+
+def period_key(d, unit: str = "month") -> Column:
+    """``yyyy-MM`` text for ``unit='month'``, the calendar year for ``unit='year'``."""
+    if unit == "month":
+        return month_key(d)
+    if unit == "year":
+        return F.year(as_column(d))
+    raise ValueError(f"unknown period {unit!r}")

@@ -60,3 +60,13 @@ def haversine_km(lat1, lon1, lat2, lon2) -> Column:
     dlmb = F.radians(as_column(lon2)) - F.radians(as_column(lon1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+
+
+def drop_vs_baseline(current, baseline) -> Column:
+    """``baseline - current``: positive when fewer riders than on the comparison day."""
+    return as_column(baseline) - as_column(current)
+
+
+def ratio_to_baseline(current, baseline) -> Column:
+    """``current / baseline`` as a double; null when the baseline is 0 or missing."""
+    return safe_ratio(current, baseline)

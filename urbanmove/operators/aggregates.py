@@ -94,3 +94,40 @@ def pearson(x: str, y: str, min_rows: int = 3):
     n = F.count(F.lit(1))
     defined = (n >= min_rows) & (F.var_pop(x) > 0) & (F.var_pop(y) > 0)
     return F.when(defined, F.corr(x, y))
+
+
+def sum_by(df: DataFrame, keys, value: str, name: str | None = None) -> DataFrame:
+    """Sum one value by one key or several."""
+    return df.groupBy(*keys).agg(F.sum(value).alias(name or value))
+
+
+def count_by(df: DataFrame, keys, name: str = "rows") -> DataFrame:
+    """Rows per key (rows, not distinct values)."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def roll_up(df: DataFrame, keys, measures) -> DataFrame:
+    """Re-aggregate a result to a coarser grain by summing its measures."""
+    return df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def with_total_rows(df: DataFrame, keys, area: str, measures, total_label: str = "Total") -> DataFrame:
+    """Detail rows per (keys, area) plus one ``total_label`` row per key, in one aggregate.
+
+    ``rollup`` computes both grouping levels from one scan and one shuffle;
+    the grand-total level is dropped.
+    """
+    grouped = df.rollup(*keys, area).agg(*[F.sum(m).alias(m) for m in measures], F.grouping_id().alias("__level"))
+    # Level 0 is (keys, area), level 1 is (keys); coarser levels are dropped.
+    detail_or_key_total = grouped.filter(F.col("__level") <= 1)
+    label = F.when(F.col("__level") == 1, F.lit(total_label)).otherwise(F.col(area))
+    return detail_or_key_total.select(*keys, label.alias(area), *measures)
+
+
+def share_of_total(df: DataFrame, keys, predicate, count_name: str = "rows", share_name: str = "share") -> DataFrame:
+    """Rows per group, rows matching ``predicate`` and their share of all rows, rounded to 2 places."""
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(count_name),
+        F.count_if(predicate).alias("matching"),
+        round2(F.count_if(predicate) / F.count(F.lit(1))).alias(share_name),
+    )

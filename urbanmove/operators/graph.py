@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 
 from urbanmove.sources.workspace import checkpoint_root
 
+# Rows of node or edge tables per partition of the iteration state. Graph
+# tables are small next to the trips they come from; sizing their partitions
+# by row count keeps a small graph in a few tasks and spreads a large one.
+ROWS_PER_PARTITION = 2_000_000
+
+
+def _sized(df: DataFrame, rows: int) -> DataFrame:
+    parts = max(1, -(-rows // ROWS_PER_PARTITION))
+    return df.repartition(parts) if parts > 1 else df.coalesce(1)
+
 
 def pagerank(
     nodes: DataFrame,
@@ -37,10 +47,11 @@ def pagerank(
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("__out"))
-    transitions = (
-        edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("__out")).alias("__p")).checkpoint()
-    )
-    dangling = nodes.join(out_weight.withColumnRenamed("src", "node"), "node", "left_anti").select("node").checkpoint()
+    transitions = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("__out")).alias("__p"))
+    transitions = _sized(transitions, edges.count()).checkpoint()
+    nodes = _sized(nodes, n).checkpoint()
+    dangling = _sized(nodes.join(out_weight.withColumnRenamed("src", "node"), "node", "left_anti").select("node"), n)
+    dangling = dangling.checkpoint()
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
     base = (1.0 - damping) / n
     previous = ranks
@@ -64,6 +75,7 @@ def pagerank(
                 ),
             )
         )
+        ranks = _sized(ranks, n)
         if it % check_every == 0 or it == max_iter:
             ranks = ranks.checkpoint()
             delta = (
@@ -87,13 +99,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     """
     checkpoint_root(nodes.sparkSession)
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    both = both.filter(F.col("src") != F.col("dst")).distinct()
+    both = _sized(both, both.count()).checkpoint()
+    n = nodes.count()
+    labels = _sized(nodes.select("node", F.col("node").alias("label")), n).checkpoint()
     for _ in range(max_iter):
         offered = labels.join(both, labels["node"] == both["src"]).select(F.col("dst").alias("node"), "label")
-        new_labels = (
-            labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        )
+        new_labels = _sized(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")), n).checkpoint()
         changed = new_labels.alias("a").join(labels.alias("b"), "node").filter(F.col("a.label") != F.col("b.label")).count()
         labels = new_labels
         if changed == 0:

@@ -59,3 +59,23 @@ def join_on_period(left: DataFrame, right: DataFrame, key) -> DataFrame:
 def lookup_dimension(facts: DataFrame, dim: DataFrame, key) -> DataFrame:
     """Inner join facts to a descriptive table; a key listed twice doubles its rows."""
     return facts.join(dim, key, "inner")
+
+
+def join_on_date_and_area(left: DataFrame, right: DataFrame, keys=("date", "borough")) -> DataFrame:
+    """One inner join on (date, area) instead of one join per area."""
+    return left.join(right, list(keys), "inner")
+
+
+def combine_measures(left: DataFrame, right: DataFrame, keys) -> DataFrame:
+    """Put separately computed measures of the same keys side by side (inner join)."""
+    return left.join(right, list(keys), "inner")
+
+
+def attach_group_count(df: DataFrame, keys, name: str = "group_rows") -> DataFrame:
+    """Add each row's group size as a denominator.
+
+    The sizes come from a partial/final aggregate joined back on the keys,
+    not from a window, so a hot group is never buffered in one task.
+    """
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return df.join(sizes, list(keys), "inner")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from urbanmove.operators.graph import connected_components, pagerank
 from urbanmove.plans.ingest import loaded_trips
+from urbanmove.sources.workspace import checkpoint_root
 
 TOP_STATIONS = 10
 
@@ -191,20 +192,28 @@ def bike_relocations_of(trips: DataFrame) -> DataFrame:
     )
 
 
+def station_pairs_of(trips: DataFrame) -> DataFrame:
+    """Trips per (start, end) station pair, nulls kept, checkpointed.
+
+    The graph jobs read nodes and edges from this one small table, so the
+    trip table is de-duplicated once and never recomputed by the iterations.
+    """
+    checkpoint_root(trips.sparkSession)
+    pairs = trips.groupBy(F.col("start_station_id").alias("a"), F.col("end_station_id").alias("b")).agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    return pairs.checkpoint()
+
+
 def station_rank_of(trips: DataFrame) -> DataFrame:
     """Weighted PageRank (damping 0.85) of stations in the directed trip network.
 
     Edges count trips between two different known stations; round trips and
     trips with a missing station are left out.
     """
-    moves = trips.filter(
-        F.col("start_station_id").isNotNull()
-        & F.col("end_station_id").isNotNull()
-        & (F.col("start_station_id") != F.col("end_station_id"))
-    )
-    edges = moves.groupBy(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst")).agg(
-        F.count(F.lit(1)).cast("double").alias("weight")
-    )
+    pairs = station_pairs_of(trips)
+    moves = pairs.filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
+    edges = moves.select(F.col("a").alias("src"), F.col("b").alias("dst"), F.col("trips").cast("double").alias("weight"))
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     ranks = pagerank(nodes, edges)
     return ranks.select(F.col("node").alias("station_id"), "rank")
@@ -212,16 +221,11 @@ def station_rank_of(trips: DataFrame) -> DataFrame:
 
 def station_components_of(trips: DataFrame) -> DataFrame:
     """Connected groups of stations; a component is named by its smallest station id."""
-    ids = trips.select(F.col("start_station_id").alias("node")).union(trips.select(F.col("end_station_id").alias("node")))
-    nodes = ids.filter(F.col("node").isNotNull()).distinct()
-    edges = (
-        trips.filter(
-            F.col("start_station_id").isNotNull()
-            & F.col("end_station_id").isNotNull()
-            & (F.col("start_station_id") != F.col("end_station_id"))
-        )
-        .select(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))
-        .distinct()
+    pairs = station_pairs_of(trips)
+    ends = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node")))
+    nodes = ends.filter(F.col("node").isNotNull()).distinct()
+    edges = pairs.filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))).select(
+        F.col("a").alias("src"), F.col("b").alias("dst")
     )
     labels = connected_components(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))

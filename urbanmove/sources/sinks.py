@@ -43,3 +43,8 @@ def write_lines(df: DataFrame, path: str, order_by=None, mode: str = "overwrite"
     """Comma-joined lines (see :func:`render_lines`), sorted by ``order_by``."""
     out = df.orderBy(*order_by) if order_by else df
     render_lines(out).write.mode(mode).text(path)
+
+
+def render_row(*columns) -> "F.Column":
+    """One comma-joined text value of the given columns (nulls as empty fields)."""
+    return F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])

@@ -81,3 +81,9 @@ def bike_counts(spark, data_dir, columns=None):
 
 def bike_trips(spark, data_dir, columns=None):
     return read_table(spark, data_dir, "bike_trips", columns)
+
+
+def sql_over_view(spark: SparkSession, df: DataFrame, name: str, query: str) -> DataFrame:
+    """Register ``df`` as a temporary view and run a SQL query over it."""
+    df.createOrReplaceTempView(name)
+    return spark.sql(query)
