@@ -31,7 +31,9 @@ def render_lines(df: DataFrame, columns=None) -> DataFrame:
 def write_delimited(df: DataFrame, path: str, order_by=None, mode: str = "overwrite") -> None:
     """Headerless comma-separated rows, sorted by ``order_by`` when given."""
     out = df.orderBy(*order_by) if order_by else df
-    out.write.mode(mode).csv(path, escape='"', header=False)
+    out.write.mode(mode).csv(
+        path, escape='"', header=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
 
 
 def write_formatted(df: DataFrame, pattern: str, columns, path: str, mode: str = "overwrite") -> None:
