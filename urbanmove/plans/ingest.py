@@ -29,7 +29,7 @@ from urbanmove.functions import (
 )
 from urbanmove.sources import storage, tables
 from urbanmove.sources.schemas import BIKE_TRIPS
-from urbanmove.sources.workspace import job_folder
+from urbanmove.sources.workspace import job_folder, path_exists
 
 # ---- trips -----------------------------------------------------------------------
 
@@ -87,7 +87,10 @@ def validated_trips_of(rows: DataFrame) -> DataFrame:
 
     Row-wise only, so it also applies to a stream that was de-duplicated upstream.
     """
-    checked = _trip_checks(rows).filter(_trip_reason().isNull())
+    return _typed_trips(_trip_checks(rows).filter(_trip_reason().isNull()))
+
+
+def _typed_trips(checked: DataFrame) -> DataFrame:
     out = [
         F.col("__start").alias("starttime") if f.name == "starttime"
         else F.col("__stop").alias("stoptime") if f.name == "stoptime"
@@ -157,10 +160,20 @@ def load_trip_files_into(spark: SparkSession, raw: DataFrame, root: str) -> Data
         months = sorted({m for _, m in pending_files})
         # A month is rewritten whole, so every file of a pending month is reloaded.
         batch = raw.filter(file_month("source_file").isin(*months))
-        storage.replace_partitions(loaded_trips_of(batch), table_path, ["file_month"])
-        quarantine = trip_quarantine_of(batch).withColumn("file_month", file_month("source_file"))
-        storage.replace_partitions(quarantine, quarantine_path, ["file_month"])
+        # Distinct rows with their checks, computed once for both outputs.
+        checked = _trip_checks(batch.distinct()).withColumn("__reason", _trip_reason()).persist()
+        try:
+            storage.replace_partitions(_typed_trips(checked.filter(F.col("__reason").isNull())), table_path, ["file_month"])
+            quarantine = checked.filter(F.col("__reason").isNotNull()).select(
+                *[F.col("__reason").alias("reason") if c == "reason" else F.col(c) for c in TRIP_QUARANTINE.fieldNames()],
+                file_month("source_file").alias("file_month"),
+            )
+            storage.replace_partitions(quarantine, quarantine_path, ["file_month"])
+        finally:
+            checked.unpersist()
         storage.append_log(spark, log_path, pending_files, LOADED_FILES)
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], LOADED_TRIPS)
     return spark.read.schema(LOADED_TRIPS).parquet(table_path).select(*[f.name for f in LOADED_TRIPS.fields])
 
 
@@ -185,8 +198,13 @@ def trip_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loaded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validated trip table computed lazily from the raw trips (no write)."""
-    return loaded_trips_of(_raw_trips(spark, data_dir))
+    """The validated trip table L, as the trip load stores it.
+
+    Loads any monthly file not yet loaded (nothing, once all are), then reads
+    the stored table, which is partitioned by file month and already
+    de-duplicated, so jobs built on L do not repeat the load's work.
+    """
+    return load_trip_files(spark, data_dir)
 
 
 # ---- turnstile -------------------------------------------------------------------
@@ -345,8 +363,12 @@ def load_bike_counts_incremental(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def bike_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed readings computed lazily from the raw table (no write)."""
-    return bike_readings_of(_raw_bike_counts(spark, data_dir))
+    """The typed readings B, as the incremental load stores them.
+
+    Appends any batch above the committed high-water id (nothing, once all
+    are loaded), then reads the committed batches.
+    """
+    return load_bike_counts_incremental(spark, data_dir)
 
 
 DEFAULT_ID_BLOCK = 1_000_000
