@@ -1,4 +1,4 @@
-"""Hand-made rows covering the tricky semantics of the study's jobs.
+"""Hand-made rows covering the tricky semantics of the daily jobs.
 
 All rows below are invented for the tests.
 """

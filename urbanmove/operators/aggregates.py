@@ -38,7 +38,7 @@ def mean_by(df: DataFrame, keys, values: dict[str, str], count_name: str | None
 
 # Trip duration bands in seconds as (label, low, high): low < d <= high, except
 # that the first band also includes its low end (0) and an open high is None.
-# These are the bands of the original analysis; range_4 overlaps range_3.
+# These are the default (coded) bands; range_4 overlaps range_3.
 CODED_DURATION_BANDS = [
     ("range_1", 0, 300),
     ("range_2", 300, 600),

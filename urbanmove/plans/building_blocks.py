@@ -1,4 +1,4 @@
-"""Each building block of the study's jobs, applied on its own to the raw tables.
+"""Each building block of the larger jobs, applied on its own to the raw tables.
 
 These jobs expose the scans, filters, joins, aggregates, sorts and column
 functions that the larger jobs are made of, each in the role it plays there,
@@ -49,14 +49,14 @@ from urbanmove.operators.sorting import sort_by_keys, sort_by_period, union_all
 from urbanmove.operators.windows import running_total
 from urbanmove.plans import bicycles, cases, subway, trips
 from urbanmove.plans.ingest import bike_readings
-from urbanmove.sources import sinks, tables
+from urbanmove.sources import sinks, storage, tables
 from urbanmove.sources.workspace import job_folder
 
 # Long trips for the share-of-total block: above 20 minutes.
 LONG_TRIP_SECONDS = 1200
 
-# The running case totals as the original study wrote them, in SQL over a view
-# (ordered by the parsed date rather than by the date text).
+# The running case totals in SQL over a view, ordered by the parsed date
+# rather than by the date text.
 CUMULATIVE_CASES_SQL = """
 SELECT date_of_interest,
        case_count, sum(case_count) OVER w AS cumulative_total,
@@ -90,14 +90,15 @@ def write_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["date_of_interest"]
     for prefix in ["", "bx_", "bk_", "mn_", "qn_", "si_"]:
         cols += [f"{prefix}case_count", f"{prefix}cumulative_total"]
-    sinks.write_formatted(df, CASE_LINE_PATTERN, cols, folder)
+    storage.write_once(spark, folder, lambda path: sinks.write_formatted(df, CASE_LINE_PATTERN, cols, path))
     return spark.read.text(folder)
 
 
 def write_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write per-borough turnstile totals as sorted headerless CSV and return the rows read back."""
     folder = f"{job_folder(spark, 'delimited_turnstile', data_dir)}/rows"
-    sinks.write_delimited(subway.turnstile_by_borough(spark, data_dir), folder, order_by=["date", "borough"])
+    by_borough = subway.turnstile_by_borough(spark, data_dir)
+    storage.write_once(spark, folder, lambda path: sinks.write_delimited(by_borough, path, order_by=["date", "borough"]))
     return spark.read.schema("date date, borough string, entries long, exits long").csv(folder, escape='"')
 
 

@@ -145,10 +145,11 @@ LOADED_FILES = T.StructType([T.StructField("source_file", T.StringType()), T.Str
 def load_trip_files_into(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Load the monthly files not yet recorded under ``root`` and return the whole table.
 
-    Pending files are loaded in one job that replaces exactly their month
-    partitions (in the trip table and in the quarantine), then recorded in the
-    file log. A stop before the log row leaves the file pending, and the next
-    run rewrites its partitions: no file is skipped or doubled.
+    The rows of pending files are de-duplicated and checked once (persisted),
+    then written to the trip table and to the quarantine, each write replacing
+    exactly their month partitions; the files are then recorded in the file
+    log. A stop before the log row leaves the files pending, and the next run
+    rewrites their partitions: no file is skipped or doubled.
     """
     log_path, table_path, quarantine_path = f"{root}/_loaded_files", f"{root}/trips", f"{root}/quarantine"
     loaded = storage.read_log(spark, log_path, LOADED_FILES)
@@ -279,8 +280,8 @@ def load_turnstile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed turnstile table written to the workspace, unreadable rows quarantined beside it."""
     raw = _raw_turnstile(spark, data_dir)
     root = job_folder(spark, "turnstile_table", tables.table_path(data_dir, "turnstile_counts"))
-    turnstile_quarantine_of(raw).write.mode("overwrite").parquet(f"{root}/quarantine")
-    loaded_turnstile_of(raw).write.mode("overwrite").parquet(f"{root}/turnstile")
+    storage.write_once(spark, f"{root}/quarantine", turnstile_quarantine_of(raw).write.mode("overwrite").parquet)
+    storage.write_once(spark, f"{root}/turnstile", loaded_turnstile_of(raw).write.mode("overwrite").parquet)
     return spark.read.schema(LOADED_TURNSTILE).parquet(f"{root}/turnstile")
 
 
@@ -476,7 +477,7 @@ def load_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the case delivery into the case table keyed by date; conflicts reported beside it."""
     root = job_folder(spark, "case_table", tables.table_path(data_dir, "case_counts"))
     clean, conflicts = case_delivery_of(tables.case_counts(spark, data_dir))
-    conflicts.write.mode("overwrite").parquet(f"{root}/conflicts")
+    storage.write_once(spark, f"{root}/conflicts", conflicts.write.mode("overwrite").parquet)
     return storage.merge_versioned(spark, f"{root}/table", clean, ["date"], CASE_TABLE)
 
 
@@ -484,7 +485,7 @@ def load_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the ridership delivery into a table keyed by agency and date; conflicts reported."""
     root = job_folder(spark, "ridership_table", tables.table_path(data_dir, "transit_ridership"))
     clean, conflicts = ridership_delivery_of(tables.transit_ridership(spark, data_dir))
-    conflicts.write.mode("overwrite").parquet(f"{root}/conflicts")
+    storage.write_once(spark, f"{root}/conflicts", conflicts.write.mode("overwrite").parquet)
     return storage.merge_versioned(spark, f"{root}/table", clean, ["agency", "date"], RIDERSHIP_TABLE)
 
 

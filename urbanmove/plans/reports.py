@@ -1,4 +1,4 @@
-"""Run every report of the study from the raw tables, resumably.
+"""Run the eighteen core reports from the raw tables, resumably.
 
 Each report is written to its own folder under the workspace and then
 committed by one row in a log (result name, row count). A report runs only

@@ -1,7 +1,7 @@
 """Bike-share trips from the monthly files: daily counts, durations and bands.
 
-These jobs follow the original study: every row of a year's nine monthly
-files (March to November) counts, repeats and outliers included. The jobs in
+In these jobs every row of a year's nine monthly files (March to November)
+counts, repeats and outliers included. The jobs in
 :mod:`urbanmove.plans.trip_analytics` work on the validated trip table
 instead.
 """
@@ -18,7 +18,7 @@ from urbanmove.plans.cases import case_series
 from urbanmove.sources import tables
 
 DEFAULT_TRIP_YEARS = (2019, 2020)
-# Months of the year held by the monthly trip files that the study reads.
+# Months of the year held by the monthly trip files these jobs read.
 SEASON_MONTHS = range(3, 12)
 
 
@@ -100,7 +100,7 @@ def trips_year_over_year_strict(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def trip_duration_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips per day and duration band using the original overlapping bands."""
+    """Trips per day and duration band using the coded, overlapping bands."""
     return trip_duration_bands_of(_durations(spark, data_dir), CODED_DURATION_BANDS)
 
 

@@ -1,4 +1,4 @@
-"""Declared input contracts of the six raw tables.
+"""Declared input schemas of the six raw tables.
 
 Each table lists the columns the jobs rely on, with the Spark type they are
 read as. Raw text fields (dates, turnstile measures) stay strings here; the

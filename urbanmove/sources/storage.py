@@ -81,3 +81,19 @@ def merge_versioned(spark: SparkSession, root: str, delivered: DataFrame, keys,
     written = spark.read.schema(schema).parquet(target)
     append_log(spark, f"{root}/_versions", [(version, written.count())], VERSIONS_SCHEMA)
     return written
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def write_once(spark: SparkSession, path: str, write) -> None:
+    """Run ``write(path)`` unless an earlier write to ``path`` already committed.
+
+    Results derived from immutable inputs are written once; a re-run reads
+    the committed files instead of replacing them under readers that still
+    hold the earlier result.
+    """
+    if not is_committed(spark, path):
+        write(path)
