@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanmove.functions import iso_week, iso_week_year, iso_weekday
+from urbanmove.sources.workspace import checkpoint_root
 
 
 def with_calendar_key(df: DataFrame, date_col: str = "date", strict: bool = False, year_shift: int = 0) -> DataFrame:
@@ -79,3 +80,16 @@ def attach_group_count(df: DataFrame, keys, name: str = "group_rows") -> DataFra
     """
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
     return df.join(sizes, list(keys), "inner")
+
+
+def reuse_once(series: DataFrame) -> DataFrame:
+    """Materialise a small aggregated series before it is used twice.
+
+    A year-over-year job filters one daily series into a current and a base
+    year; Catalyst pushes each filter below the aggregate, so without this the
+    raw table would be scanned once per side. The series (one row per day,
+    or per site and day) is checkpointed to the shared checkpoint folder, and
+    both sides read it.
+    """
+    checkpoint_root(series.sparkSession)
+    return series.checkpoint()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from urbanmove.functions import in_year, month_key, parse_us_date, round2
 from urbanmove.operators.aggregates import mean_by
-from urbanmove.operators.joins import align_by_iso_weekday, lookup_dimension
+from urbanmove.operators.joins import align_by_iso_weekday, lookup_dimension, reuse_once
 from urbanmove.plans.cases import case_series
 from urbanmove.sources import tables
 
@@ -51,7 +51,7 @@ def bicycle_by_site_season_of(by_site: DataFrame) -> DataFrame:
 
 def bicycle_year_over_year_of(by_site: DataFrame, year: int = 2020, base_year: int = 2019) -> DataFrame:
     """Citywide daily count beside the day of ``base_year`` with the same ISO week and weekday."""
-    daily = by_site.groupBy("date").agg(F.sum("count").alias("count"))
+    daily = reuse_once(by_site.groupBy("date").agg(F.sum("count").alias("count")))
     current = daily.filter(in_year(F.col("date"), year))
     base = daily.filter(in_year(F.col("date"), base_year)).select(
         F.col("date").alias("base_date"), F.col("count").alias("baseline_count")

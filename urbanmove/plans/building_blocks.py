@@ -44,6 +44,7 @@ from urbanmove.operators.joins import (
     join_on_date_and_area,
     join_on_period,
     lookup_dimension,
+    reuse_once,
 )
 from urbanmove.operators.sorting import sort_by_keys, sort_by_period, union_all
 from urbanmove.operators.windows import running_total
@@ -169,7 +170,7 @@ def lookup_dimension_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_by_iso_weekday_subway(spark: SparkSession, data_dir: str) -> DataFrame:
     """2020 subway days beside each 2019 day with the same ISO week and weekday, both dates shown."""
-    daily = subway.turnstile_daily(spark, data_dir)
+    daily = reuse_once(subway.turnstile_daily(spark, data_dir))
     current = daily.filter(F.year("date") == 2020)
     base = daily.filter(F.year("date") == 2019).select(
         F.col("date").alias("base_date"), F.col("entries").alias("baseline_entries")

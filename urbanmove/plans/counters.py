@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanmove.functions import day_type, month_key
-from urbanmove.operators.joins import align_by_iso_weekday
+from urbanmove.operators.joins import align_by_iso_weekday, reuse_once
 from urbanmove.operators.windows import running_total
 from urbanmove.plans.ingest import bike_readings, loaded_cases
 
@@ -69,7 +69,7 @@ def site_daily_counts_of(readings: DataFrame) -> DataFrame:
 
 def site_year_over_year_of(readings: DataFrame, year: int = 2020, base_year: int = 2019) -> DataFrame:
     """A site's daily count beside its own day of the prior year with the same ISO week and weekday."""
-    daily = site_daily_counts_of(readings)
+    daily = reuse_once(site_daily_counts_of(readings))
     current = daily.filter(F.year("date") == year)
     base = daily.filter(F.year("date") == base_year).select(
         "site", F.col("date").alias("base_date"), F.col("count").alias("baseline_count")

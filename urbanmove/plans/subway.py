@@ -8,13 +8,13 @@ the same ISO week and weekday a year earlier.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanmove.functions import in_year, iso_week, iso_weekday, month_key, parse_count, parse_iso_date, parse_us_date
 from urbanmove.functions import round2, safe_ratio
 from urbanmove.operators.aggregates import mean_by, sum_measures
-from urbanmove.operators.joins import align_by_iso_weekday
+from urbanmove.operators.joins import align_by_iso_weekday, reuse_once
 from urbanmove.plans.cases import case_areas_of, case_series
 from urbanmove.sources import tables
 
@@ -122,10 +122,33 @@ def turnstile_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return turnstile_daily_of(turnstile_by_borough(spark, data_dir))
 
 
+def boroughs_with_city_total_of(by_borough: DataFrame) -> DataFrame:
+    """Rows of the five borough codes plus a ``Total`` row per day, from one aggregate.
+
+    ``rollup`` yields the (date, borough) rows and the per-date totals over
+    every borough text in one pass, so the turnstile table is scanned once.
+    The city total includes codes outside the five boroughs.
+    """
+    rolled = by_borough.rollup("date", "borough").agg(
+        F.sum("entries").alias("entries"), F.sum("exits").alias("exits"), F.grouping_id().alias("__level")
+    )
+    detail = (F.col("__level") == 0) & F.col("borough").isin(*BOROUGHS)
+    city = (F.col("__level") == 1) & F.col("date").isNotNull()
+    return rolled.filter(detail | city).select(
+        "date",
+        F.when(F.col("__level") == 1, F.lit("Total")).otherwise(F.col("borough")).alias("borough"),
+        "entries",
+        "exits",
+    )
+
+
 def turnstile_vs_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and cumulative cases beside entries and exits, per day and area."""
-    by_borough = turnstile_by_borough(spark, data_dir)
-    return turnstile_vs_cases_of(case_series(spark, data_dir), by_borough, turnstile_daily_of(by_borough))
+    turnstile = boroughs_with_city_total_of(turnstile_by_borough(spark, data_dir))
+    cases = case_areas_of(case_series(spark, data_dir)).withColumnRenamed("area", "borough")
+    return cases.join(turnstile, ["date", "borough"], "inner").select(
+        "date", "borough", "new_cases", "cumulative_cases", "entries", "exits"
+    )
 
 
 def agency_ridership(spark: SparkSession, data_dir: str, agency: str = DEFAULT_AGENCY) -> DataFrame:
@@ -165,6 +188,7 @@ def rail_ridership(spark: SparkSession, data_dir: str, agency: str = DEFAULT_AGE
 
 def turnstile_year_over_year_of(daily: DataFrame, year: int = 2020, base_year: int = 2019) -> DataFrame:
     """Citywide daily entries and exits beside every prior-year day with the same ISO week and weekday."""
+    daily = reuse_once(daily)
     current = daily.filter(in_year(F.col("date"), year))
     base = daily.filter(in_year(F.col("date"), base_year)).select(
         F.col("date").alias("base_date"), F.col("entries").alias("baseline_entries"), F.col("exits").alias("baseline_exits")
@@ -177,7 +201,7 @@ def turnstile_year_over_year_of(daily: DataFrame, year: int = 2020, base_year: i
 
 def turnstile_borough_year_over_year_of(by_borough: DataFrame, year: int = 2020, base_year: int = 2019) -> DataFrame:
     """Per-borough daily entries and exits beside the borough's aligned prior-year day."""
-    five = by_borough.filter(F.col("borough").isin(*BOROUGHS))
+    five = reuse_once(by_borough.filter(F.col("borough").isin(*BOROUGHS)))
     current = five.filter(in_year(F.col("date"), year))
     base = five.filter(in_year(F.col("date"), base_year)).select(
         "borough",
@@ -240,8 +264,12 @@ def turnstile_borough_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borough_entry_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's share of citywide subway entries per day."""
+    # The city total is a sum over the date's borough rows (a dozen or so per
+    # day), taken in a window so that the turnstile table is scanned once.
     by_borough = turnstile_by_borough(spark, data_dir)
-    return borough_entry_share_of(by_borough, turnstile_daily_of(by_borough))
+    city = F.sum("entries").over(Window.partitionBy("date"))
+    rows = by_borough.withColumn("city_entries", city).filter(F.col("borough").isin(*BOROUGHS))
+    return rows.select("date", "borough", "entries", "city_entries", safe_ratio("entries", "city_entries").alias("share"))
 
 
 def ridership_recovery_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from urbanmove.functions import day_of, in_year, round2
 from urbanmove.operators.aggregates import CODED_DURATION_BANDS, DISJOINT_DURATION_BANDS, band_counts
-from urbanmove.operators.joins import align_by_iso_weekday
+from urbanmove.operators.joins import align_by_iso_weekday, reuse_once
 from urbanmove.plans.cases import case_series
 from urbanmove.sources import tables
 
@@ -52,6 +52,7 @@ def trips_year_over_year_of(daily: DataFrame, year: int = 2020, base_year: int =
     ``strict`` adds the ISO week-based year to the key so that a day meets at
     most one base day.
     """
+    daily = reuse_once(daily)
     current = daily.filter(in_year(F.col("date"), year))
     base = daily.filter(in_year(F.col("date"), base_year)).select(
         F.col("date").alias("base_date"),
