@@ -109,12 +109,15 @@ def counter_anomalies_of(readings: DataFrame) -> DataFrame:
     """Readings that look broken: spikes far above the usual level, and stuck-at-zero days.
 
     The usual level of a reading is the mean and standard deviation of its
-    site's counts for the same hour of day and day type (one row per site,
-    day type and hour). A stuck day needs all its daytime readings to be zero
-    while the site's daytime mean is clearly positive; every daytime reading
-    of such a day is flagged. One row per flagged reading: id, site,
-    reading_start, counts, kind ('spike' or 'stuck_zero') and expected (the
-    usual mean for that slot).
+    site's counts for the same hour of day and day type. A stuck day needs all
+    its daytime readings to be zero while the site's daytime mean is clearly
+    positive; every daytime reading of such a day is flagged. One row per
+    flagged reading: id, site, reading_start, counts, kind ('spike' or
+    'stuck_zero') and expected (the usual mean for that slot).
+
+    The readings are read twice: once into a small table of count sums per
+    (site, day, hour), from which the slot levels and the stuck days are
+    derived, and once to flag each reading against them.
     """
     r = _counted(readings).select(
         "id",
@@ -125,27 +128,38 @@ def counter_anomalies_of(readings: DataFrame) -> DataFrame:
         F.hour("reading_start").alias("hour"),
         _reading_day(readings).alias("date"),
     )
-    usual = r.groupBy("site", "day_type", "hour").agg(
-        F.avg("counts").alias("expected"), F.stddev_pop("counts").alias("spread")
+    hours = reuse_once(
+        r.groupBy("site", "date", "day_type", "hour").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("counts").alias("s"),
+            F.sum(F.col("counts").cast("double") * F.col("counts")).alias("ss"),
+            F.max("counts").alias("top"),
+        )
     )
-    scored = r.join(usual, ["site", "day_type", "hour"], "inner")
-    spikes = scored.filter(
-        (F.col("counts") > F.col("expected") + F.lit(SPIKE_SIGMAS) * F.col("spread"))
-        & (F.col("counts") - F.col("expected") >= SPIKE_FLOOR)
-    ).withColumn("kind", F.lit("spike"))
-    daytime = scored.filter(F.col("hour").between(STUCK_FIRST_HOUR, STUCK_LAST_HOUR))
-    site_daytime = daytime.groupBy("site").agg(F.avg("counts").alias("site_mean"))
+    slot = hours.groupBy("site", "day_type", "hour").agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss")
+    )
+    mean = F.col("s") / F.col("n")
+    spread = F.sqrt(F.greatest(F.col("ss") / F.col("n") - mean * mean, F.lit(0.0)))
+    usual = slot.select("site", "day_type", "hour", mean.alias("expected"), spread.alias("spread"))
+    daytime_hours = hours.filter(F.col("hour").between(STUCK_FIRST_HOUR, STUCK_LAST_HOUR))
+    site_daytime = daytime_hours.groupBy("site").agg((F.sum("s") / F.sum("n")).alias("site_mean"))
     stuck_days = (
-        daytime.groupBy("site", "date")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("counts").alias("top"))
+        daytime_hours.groupBy("site", "date")
+        .agg(F.sum("n").alias("n"), F.max("top").alias("top"))
         .filter((F.col("n") >= STUCK_MIN_READINGS) & (F.col("top") == 0))
         .join(site_daytime.filter(F.col("site_mean") >= STUCK_USUAL_MIN), "site", "left_semi")
+        .select("site", "date", F.lit(True).alias("stuck"))
+    )
+    scored = r.join(usual, ["site", "day_type", "hour"], "inner").join(stuck_days, ["site", "date"], "left")
+    spike = (F.col("counts") > F.col("expected") + F.lit(SPIKE_SIGMAS) * F.col("spread")) & (
+        F.col("counts") - F.col("expected") >= SPIKE_FLOOR
     )
-    stuck = daytime.join(stuck_days.select("site", "date"), ["site", "date"], "left_semi").withColumn(
-        "kind", F.lit("stuck_zero")
+    stuck = F.coalesce(F.col("stuck"), F.lit(False)) & F.col("hour").between(STUCK_FIRST_HOUR, STUCK_LAST_HOUR)
+    kind = F.when(spike, F.lit("spike")).when(stuck, F.lit("stuck_zero"))
+    return scored.withColumn("kind", kind).filter(F.col("kind").isNotNull()).select(
+        "id", "site", "reading_start", "counts", "kind", "expected"
     )
-    cols = ["id", "site", "reading_start", "counts", "kind", "expected"]
-    return spikes.select(*cols).unionByName(stuck.select(*cols))
 
 
 def site_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanmove.operators.graph import connected_components, pagerank
+from urbanmove.operators.joins import reuse_once
 from urbanmove.plans.ingest import loaded_trips
 from urbanmove.sources.workspace import checkpoint_root
 
@@ -29,17 +30,12 @@ def station_daily_departures_of(trips: DataFrame) -> DataFrame:
 def station_daily_net_flow_of(trips: DataFrame) -> DataFrame:
     """Departures, arrivals and net gain per station and day.
 
-    Each trip becomes a departure row and an arrival row, and one grouped sum
-    combines them: one shuffle, no outer join.
+    Each trip becomes a departure row and an arrival row in one scan
+    (``inline``), and one grouped sum combines them: no outer join.
     """
-    dep = trips.filter(F.col("start_station_id").isNotNull()).select(
-        F.col("start_station_id").alias("station_id"), F.to_date("starttime").alias("date"), F.lit(1).alias("d"), F.lit(0).alias("a")
-    )
-    arr = trips.filter(F.col("end_station_id").isNotNull()).select(
-        F.col("end_station_id").alias("station_id"), F.to_date("stoptime").alias("date"), F.lit(0).alias("d"), F.lit(1).alias("a")
-    )
-    flows = dep.unionByName(arr).groupBy("station_id", "date").agg(
-        F.sum("d").cast("bigint").alias("departures"), F.sum("a").cast("bigint").alias("arrivals")
+    ends = _trip_ends(trips)
+    flows = ends.groupBy("station_id", "date").agg(
+        F.sum("dep").cast("bigint").alias("departures"), F.sum(1 - F.col("dep")).cast("bigint").alias("arrivals")
     )
     return flows.withColumn("net", F.col("arrivals") - F.col("departures"))
 
@@ -79,56 +75,62 @@ def cumulative_trips_by_station_of(trips: DataFrame) -> DataFrame:
     return daily.withColumn("cumulative_trips", F.sum("trips").over(w))
 
 
-def _station_sides(trips: DataFrame) -> DataFrame:
-    """One row per trip end: station, name, coordinates, the side's date, side flag."""
-    start = trips.select(
-        F.col("start_station_id").alias("station_id"),
-        F.col("start_station_name").alias("name"),
-        F.col("start_station_latitude").alias("latitude"),
-        F.col("start_station_longitude").alias("longitude"),
-        F.to_date("starttime").alias("date"),
-        F.lit(1).alias("dep"),
-    )
-    end = trips.select(
-        F.col("end_station_id").alias("station_id"),
-        F.col("end_station_name").alias("name"),
-        F.col("end_station_latitude").alias("latitude"),
-        F.col("end_station_longitude").alias("longitude"),
-        F.to_date("stoptime").alias("date"),
-        F.lit(0).alias("dep"),
-    )
-    return start.unionByName(end).filter(F.col("station_id").isNotNull())
+def _trip_ends(trips: DataFrame) -> DataFrame:
+    """Two rows per trip from one scan: its start side and its end side.
+
+    Columns: station_id, name, latitude, longitude, date (start date for the
+    start side, stop date for the end side) and dep (1 for the start side).
+    Sides with a missing station id are dropped.
+    """
+    def side(prefix, time, dep):
+        return F.struct(
+            F.col(f"{prefix}_station_id").alias("station_id"),
+            F.col(f"{prefix}_station_name").alias("name"),
+            F.col(f"{prefix}_station_latitude").alias("latitude"),
+            F.col(f"{prefix}_station_longitude").alias("longitude"),
+            F.to_date(time).alias("date"),
+            F.lit(dep).alias("dep"),
+        )
+
+    both = trips.select(F.inline(F.array(side("start", "starttime", 1), side("end", "stoptime", 0))))
+    return both.filter(F.col("station_id").isNotNull())
 
 
 def station_dimension_of(trips: DataFrame) -> DataFrame:
     """One row per station: its usual name and position, first and last day seen, traffic.
 
     The most frequent value wins; ties go to the smaller name, or the smaller
-    latitude then longitude. Frequencies are counted per (station, value)
-    first, and the winner is the minimum of (-count, value) per station.
+    latitude then longitude. All trip ends are first reduced to one row per
+    (station, name, position, side) with its count and date span, in one scan,
+    and checkpointed; names, positions and traffic are read from that small
+    table, and each winner is the minimum of (-count, value) per station.
     """
-    sides = _station_sides(trips)
+    variants = reuse_once(
+        _trip_ends(trips)
+        .groupBy("station_id", "name", "latitude", "longitude", "dep")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("date").alias("first"), F.max("date").alias("last"))
+    )
     names = (
-        sides.filter(F.col("name").isNotNull())
+        variants.filter(F.col("name").isNotNull())
         .groupBy("station_id", "name")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
         .groupBy("station_id")
         .agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("name"))).alias("w"))
         .select("station_id", F.col("w.name").alias("name"))
     )
     coords = (
-        sides.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+        variants.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
         .groupBy("station_id", "latitude", "longitude")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
         .groupBy("station_id")
         .agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("latitude"), F.col("longitude"))).alias("w"))
         .select("station_id", F.col("w.latitude").alias("latitude"), F.col("w.longitude").alias("longitude"))
     )
-    traffic = sides.groupBy("station_id").agg(
-        F.min("date").alias("first_seen"),
-        F.max("date").alias("last_seen"),
-        F.sum("dep").cast("bigint").alias("departures"),
-        F.sum(1 - F.col("dep")).cast("bigint").alias("arrivals"),
+    traffic = variants.groupBy("station_id").agg(
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
+        F.sum(F.when(F.col("dep") == 1, F.col("n")).otherwise(0)).cast("bigint").alias("departures"),
+        F.sum(F.when(F.col("dep") == 0, F.col("n")).otherwise(0)).cast("bigint").alias("arrivals"),
     )
     return (
         traffic.join(names, "station_id", "left")
