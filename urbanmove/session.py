@@ -6,7 +6,8 @@ runs, notebooks and tests. Settings that matter at scale:
 * adaptive execution re-plans joins and partition counts from measured sizes
   and splits skewed join partitions;
 * the UI stays off for batch runs;
-* the session time zone is UTC so that zone-less timestamps print as stored.
+* the session time zone is UTC so that zone-less timestamps print as stored;
+* checkpoint files are removed once the data they hold is no longer referenced.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
