@@ -89,3 +89,59 @@ def test_sum_measures_keeps_groups_with_both_measures(spark, rows):
         if es and xs:
             want[g] = (sum(es), sum(xs))
     assert got == want
+
+
+trip_strategy = st.lists(
+    st.tuples(
+        st.integers(1, 3),  # bike
+        st.integers(0, 4 * 24 * 4),  # start, in quarter hours over four days
+        st.integers(1, 8),  # length, in quarter hours
+        st.one_of(st.none(), st.integers(1, 4)),  # start station
+        st.one_of(st.none(), st.integers(1, 4)),  # end station
+    ),
+    max_size=40,
+)
+
+
+@SETTINGS
+@given(trips=trip_strategy)
+def test_relocations_match_a_whole_history_scan(spark, trips):
+    from urbanmove.plans.stations import bike_relocations_of
+
+    t0 = dt.datetime(2020, 3, 1)
+    data = [
+        (b, t0 + dt.timedelta(minutes=15 * s), t0 + dt.timedelta(minutes=15 * (s + n)), a, e) for b, s, n, a, e in trips
+    ]
+    df = spark.createDataFrame(
+        data, "bikeid long, starttime timestamp_ntz, stoptime timestamp_ntz, start_station_id long, end_station_id long"
+    )
+    got = sorted(tuple(r) for r in bike_relocations_of(df).collect())
+
+    def order(r):
+        return (r[1], r[2], (r[4] is not None, r[4] or 0), (r[3] is not None, r[3] or 0))
+
+    per_day = {}
+    for bike in {r[0] for r in data}:
+        seq = sorted((r for r in data if r[0] == bike), key=order)
+        for prev, nxt in zip(seq, seq[1:]):
+            if prev[4] is not None and nxt[3] is not None and prev[4] != nxt[3]:
+                day = nxt[1].date()
+                n, bikes = per_day.get(day, (0, set()))
+                per_day[day] = (n + 1, bikes | {bike})
+    want = sorted((day, n, len(bikes)) for day, (n, bikes) in per_day.items())
+    assert got == want
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(0, 2), st.integers(-10, 5000)), min_size=1, max_size=50))
+def test_daily_median_matches_python(spark, rows):
+    import statistics
+
+    from urbanmove.plans.trip_analytics import trip_duration_median_daily_of
+
+    t0 = dt.datetime(2020, 3, 1, 8)
+    df = spark.createDataFrame([(t0 + dt.timedelta(days=d), v) for d, v in rows], "starttime timestamp_ntz, tripduration long")
+    got = {r.date: (r.trips, r.median_duration, r.min_duration, r.max_duration) for r in trip_duration_median_daily_of(df).collect()}
+    for d in {d for d, _ in rows}:
+        vals = [v for dd, v in rows if dd == d]
+        assert got[(t0 + dt.timedelta(days=d)).date()] == (len(vals), float(statistics.median(vals)), min(vals), max(vals))
