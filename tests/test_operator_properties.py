@@ -145,3 +145,26 @@ def test_daily_median_matches_python(spark, rows):
     for d in {d for d, _ in rows}:
         vals = [v for dd, v in rows if dd == d]
         assert got[(t0 + dt.timedelta(days=d)).date()] == (len(vals), float(statistics.median(vals)), min(vals), max(vals))
+
+
+@SETTINGS
+@given(
+    readings=st.lists(st.tuples(st.sampled_from(["10", "9"]), st.one_of(st.none(), st.integers(0, 200))), max_size=40),
+    block=st.integers(1, 7),
+)
+def test_late_readings_match_a_direct_scan(spark, readings, block):
+    from urbanmove.plans.ingest import late_bike_readings_of
+
+    t0 = dt.datetime(2019, 6, 1)
+    data = [
+        (i + 1, site, None if q is None else t0 + dt.timedelta(minutes=15 * q), 1, 0) for i, (site, q) in enumerate(readings)
+    ]
+    df = spark.createDataFrame(data, "id long, site string, reading_start timestamp_ntz, counts long, status int")
+    got = sorted(tuple(r) for r in late_bike_readings_of(df, block).collect())
+    want = []
+    for rid, site, start, _, _ in data:
+        earlier = [s for i, ss, s, _, _ in data if ss == site and i < rid and s is not None]
+        if start is not None and earlier and start < max(earlier):
+            latest = max(earlier)
+            want.append((rid, site, start, latest, int((latest - start).total_seconds() // 60)))
+    assert got == sorted(want)
