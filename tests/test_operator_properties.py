@@ -168,3 +168,26 @@ def test_late_readings_match_a_direct_scan(spark, readings, block):
             latest = max(earlier)
             want.append((rid, site, start, latest, int((latest - start).total_seconds() // 60)))
     assert got == sorted(want)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(edges=st.lists(st.tuples(st.integers(1, 12), st.integers(1, 12)), max_size=14))
+def test_components_match_union_find_on_random_graphs(spark, edges):
+    from urbanmove.operators.graph import connected_components
+
+    nodes = sorted({n for e in edges for n in e} | {20})
+    labels = connected_components(
+        spark.createDataFrame([(n,) for n in nodes], "node long"), spark.createDataFrame(edges, "src long, dst long")
+    )
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    want = {n: min(m for m in nodes if find(m) == find(n)) for n in nodes}
+    assert {r.node: r.label for r in labels.collect()} == want
