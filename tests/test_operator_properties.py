@@ -191,3 +191,35 @@ def test_components_match_union_find_on_random_graphs(spark, edges):
         parent[max(ra, rb)] = min(ra, rb)
     want = {n: min(m for m in nodes if find(m) == find(n)) for n in nodes}
     assert {r.node: r.label for r in labels.collect()} == want
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(edges=st.lists(st.tuples(st.integers(1, 6), st.integers(1, 6), st.integers(1, 5)), min_size=1, max_size=10))
+def test_pagerank_matches_power_iteration_on_random_graphs(spark, edges):
+    import numpy as np
+
+    from urbanmove.operators.graph import pagerank
+
+    weights = {}
+    for a, b, w in edges:
+        if a != b:
+            weights[(a, b)] = weights.get((a, b), 0) + w
+    nodes = sorted({n for e in weights for n in e} | {7})
+    if not weights:
+        return
+    idx = {n: i for i, n in enumerate(nodes)}
+    m = np.zeros((len(nodes), len(nodes)))
+    for (a, b), w in weights.items():
+        m[idx[b], idx[a]] += w
+    out = m.sum(axis=0)
+    r = np.full(len(nodes), 1 / len(nodes))
+    for _ in range(3000):
+        lost = r[out == 0].sum()
+        r = 0.15 / len(nodes) + 0.85 * (m @ np.divide(r, out, out=np.zeros_like(r), where=out > 0) + lost / len(nodes))
+    got = pagerank(
+        spark.createDataFrame([(n,) for n in nodes], "node long"),
+        spark.createDataFrame([(a, b, float(w)) for (a, b), w in weights.items()], "src long, dst long, weight double"),
+    )
+    ranks = {row.node: row.rank for row in got.collect()}
+    for n in nodes:
+        assert abs(ranks[n] - r[idx[n]]) < 1e-8
