@@ -90,24 +90,39 @@ def pagerank(
     return ranks
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its undirected component.
 
-    ``nodes`` has ``node``; ``edges`` has ``src, dst``. Minimum labels are
-    propagated along edges until no label changes; each round is one join and
-    one grouped minimum, and the number of rounds is the graph's diameter.
+    ``nodes`` has ``node``; ``edges`` has ``src, dst``. Nodes without edges are
+    their own component. Returns ``node, label``.
     """
-    checkpoint_root(nodes.sparkSession)
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct()
-    both = _sized(both, both.count()).checkpoint()
-    n = nodes.count()
-    labels = _sized(nodes.select("node", F.col("node").alias("label")), n).checkpoint()
-    for _ in range(max_iter):
-        offered = labels.join(both, labels["node"] == both["src"]).select(F.col("dst").alias("node"), "label")
-        new_labels = _sized(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")), n).checkpoint()
-        changed = new_labels.alias("a").join(labels.alias("b"), "node").filter(F.col("a.label") != F.col("b.label")).count()
-        labels = new_labels
-        if changed == 0:
-            break
-    return labels
+    linked = component_labels(edges)
+    return nodes.join(linked, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Smallest node id of the component of every node that has an edge to another.
+
+    Star contraction: in turn, every node links its larger neighbours, then its
+    smaller ones, to the smallest node it knows. Both steps keep components and
+    shorten paths, so long chains collapse in about log(length) rounds. It ends
+    when a round changes nothing, which is when each component is one star.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = (
+        edges.filter(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other"))
+        .distinct()
+    )
+    seen = None
+    while True:
+        both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        lowest = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("low"))
+        links = both.join(lowest, "node").filter(F.col("other") > F.col("node")).select(F.col("other").alias("node"), F.col("low").alias("other")).distinct().checkpoint()
+        lowest = links.groupBy("node").agg(F.min("other").alias("low"))
+        smaller = links.join(lowest, "node").filter(F.col("other") > F.col("low")).select(F.col("other").alias("node"), F.col("low").alias("other"))
+        links = smaller.unionByName(lowest.withColumnRenamed("low", "other")).distinct().checkpoint()
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first()
+        if state == seen:
+            return links.withColumnRenamed("other", "label").unionByName(links.select(F.col("other").alias("node"), F.col("other").alias("label")).distinct())
+        seen = state

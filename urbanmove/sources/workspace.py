@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +51,11 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/urbanmove/{job}/{key}"
 
 
+def new_folder(spark: SparkSession, job: str) -> str:
+    """A folder in the shared workspace that no other run uses, for results a job writes and reads back."""
+    return f"{checkpoint_root(spark)}/urbanmove/{job}/{uuid.uuid4().hex}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder exists on the path's file system."""
     jvm = spark.sparkContext._jvm
