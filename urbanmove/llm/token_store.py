@@ -8,8 +8,8 @@ checkpoints at once. The code book, built from the counts of all ids, lies besid
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -122,6 +122,12 @@ class PieceTokenizer:
         return results
 
 
+@lru_cache(maxsize=2)
+def shared_tokenizer(path: str) -> PieceTokenizer:
+    """One tokenizer for all tasks of a worker process, with the pieces it has met."""
+    return PieceTokenizer(path)
+
+
 def code_lengths(counts: np.ndarray, limit: int = MAX_CODE_BITS) -> np.ndarray:
     """Code lengths of at most `limit` bits with the fewest bits in total, by merging packages; 0 for ids that never occur."""
     used = np.flatnonzero(counts)
@@ -208,8 +214,10 @@ def _token_blocks(documents: DataFrame, tokenizer: str, partitions: int) -> Data
     """Blocks of ids of consecutive documents in ascending order of id, not yet coded."""
 
     def blocks(batches) -> Iterator[pa.RecordBatch]:
+        from urbanmove.llm import token_store  # the module of the worker process, which outlives the task
+
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
-        encoder, part, number = PieceTokenizer(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, number = token_store.shared_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
         narrow = np.uint16 if encoder.size <= 1 << 16 else np.uint32
         names, ids, held = [], [], 0
 
