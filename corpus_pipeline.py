@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from urbanmove.llm import mixing, ngram_join, packing, repetition_quality, substring_dedup
 from urbanmove.sources.workspace import new_folder
 
-REPEAT_BYTES = 200
+REPEAT_BYTES = 256
 """Passages of this length that occur twice are cut out; fifty words are rarely shorter."""
 MIXED_SHARE = 0.9
 """Share of the tokens that the mixture keeps."""
@@ -29,9 +29,7 @@ def drop_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages that occur elsewhere too."""
-    columns = [name for name in documents.columns if name != "text"]
-    cut = substring_dedup.remove_repeated(documents, REPEAT_BYTES)
-    return cut.select(*columns, "cut.text").select(*documents.columns)
+    return substring_dedup.remove_repeated(documents, REPEAT_BYTES).select("*", "cut.text").select(*documents.columns)
 
 
 def mix_to_weights(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

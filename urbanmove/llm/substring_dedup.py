@@ -106,6 +106,11 @@ def repeated_spans(texts: DataFrame, length: int, max_contexts: int = MAX_CONTEX
     folder = new_folder(spark, "substring-samples")
     _samples(texts, length).write.parquet(folder)
     samples = spark.read.parquet(folder)
+    # Most anchors are met once; what follows works on the few others.
+    frequent = samples.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    folder = new_folder(spark, "substring-samples")
+    samples.join(frequent, "anchor", "left_semi").write.parquet(folder)
+    samples = spark.read.parquet(folder)
     contexts = samples.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("example"))
     twice = contexts.where("n > 1").select("anchor", "context")
     whole = samples.join(twice, ["anchor", "context"], "left_semi").select("row", "first", "last")
@@ -156,15 +161,16 @@ def merge_spans(firsts: np.ndarray, lasts: np.ndarray, length: int) -> tuple[np.
 def remove_repeated(documents: DataFrame, length: int, text_column: str = "text") -> DataFrame:
     """Cut repeated strings of `length` bytes out of every text.
 
-    Returns the columns of `documents` and a struct `cut`: n_bytes, n_removed, n_spans (maximal removed runs) and
+    Returns the other columns of `documents` and a struct `cut`: n_bytes, n_removed, n_spans (maximal removed runs) and
     kept_sha256 of the bytes that are left, and text, the same bytes without characters that a cut went through. Null
     texts count as empty and stay empty.
     """
     row = F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in documents.columns if c != text_column])), text_column)
     texts = documents.select(row.alias("row"), F.coalesce(text_column, F.lit("")).alias("text"))
     spans = repeated_spans(texts, length)
-    joined = documents.select(F.struct(*documents.columns).alias("document"), row.alias("row"), F.coalesce(text_column, F.lit("")).alias("text")).join(spans, "row", "left")
-    kind = documents.schema.simpleString()
+    others = [c for c in documents.columns if c != text_column]
+    joined = documents.select(F.struct(*others).alias("document"), row.alias("row"), F.coalesce(text_column, F.lit("")).alias("text")).join(spans, "row", "left")
+    kind = documents.select(*others).schema.simpleString()
     result = "n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string,text:string"
 
     def cut(batches) -> Iterator[pa.RecordBatch]:
