@@ -168,7 +168,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
 
     # Equal sets go on as one, the document with the smallest id.
     equal = ["n_shingles", "digest", "check"]
-    classes = sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*equal).agg(F.min("doc_id").alias("first_id"))
+    classes = sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*equal).agg(F.min("doc_id").alias("first_id")).checkpoint()  # so that joins can split the many rows of a frequent set
     firsts = sketches.join(classes, equal).where("doc_id = first_id").select("doc_id", F.explode("keys").alias("key"))
     meetings = firsts.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key", "low")
     met = firsts.join(meetings, "key").where("doc_id > low").select(F.col("doc_id").alias("src"), F.col("low").alias("dst")).distinct()
