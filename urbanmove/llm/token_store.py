@@ -1,7 +1,7 @@
 """A compact store of token ids: canonical, length-limited Huffman codes in independent blocks.
 
 Blocks are rows of a Parquet table, so they are written, committed and read back by Spark on any store. Each holds the
-ids of consecutive documents as one bit string, with the bit offset of every 256th id; decoding starts at all these
+ids of consecutive documents as one bit string, with the bit offset of every 128th id; decoding starts at all these
 checkpoints at once. The code book, built from the counts of all ids, lies beside the blocks.
 """
 
@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from urbanmove.llm.text import pieces, text_runs
 from urbanmove.sources.workspace import new_folder
 
-MAX_CODE_BITS = 20
-BLOCK_IDS = 1 << 17
+MAX_CODE_BITS = 18
+BLOCK_IDS = 1 << 18
 """A block is closed once it holds so many ids; a document is never split over blocks."""
-CHECKPOINT_IDS = 256
-MAX_KEPT_PIECES = 1 << 20
+CHECKPOINT_IDS = 128
+MAX_KEPT_PIECES = 1 << 21
 """A tokenizer forgets the pieces it has met once it holds more than this."""
 END_ID = 0
 """Appended to every document."""
@@ -191,10 +191,8 @@ class BlockDecoder:
         self._bits = int(lengths.max(initial=1))
         _, order = canonical_codes(lengths)
         repeats = np.left_shift(1, self._bits - lengths[order])
-        self._ids = np.zeros(1 << self._bits, np.uint32)
-        self._sizes = np.ones(1 << self._bits, np.int64)
-        self._ids[: repeats.sum()] = np.repeat(order, repeats)
-        self._sizes[: repeats.sum()] = np.repeat(lengths[order], repeats)
+        self._table = np.ones(1 << self._bits, np.int64)  # an id and, in the last five bits, its code's length
+        self._table[: repeats.sum()] = np.repeat(order << 5 | lengths[order], repeats)
 
     def decode(self, payload: bytes, checkpoints: bytes, n_ids: int) -> np.ndarray:
         words = np.r_[np.frombuffer(payload, ">u8").astype(np.uint64), np.zeros(2, np.uint64)]
@@ -204,9 +202,9 @@ class BlockDecoder:
         for step in range(min(CHECKPOINT_IDS, n_ids)):
             word, shift = at >> 6, (at & 63).astype(np.uint64)
             window = (words[word] << shift) | ((words[word + 1] >> np.uint64(1)) >> (np.uint64(63) - shift))
-            prefix = (window >> keep).astype(np.int64)
-            ids[step] = self._ids[prefix]
-            at = np.minimum(at + self._sizes[prefix], 64 * (len(words) - 2))
+            found = self._table[(window >> keep).astype(np.int64)]
+            ids[step] = found >> 5
+            at = np.minimum(at + (found & 31), 64 * (len(words) - 2))
         return ids.T.reshape(-1)[:n_ids]
 
 
