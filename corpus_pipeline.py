@@ -29,12 +29,13 @@ def drop_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages that occur elsewhere too."""
-    return substring_dedup.remove_repeated(documents, REPEAT_BYTES).select("*", "cut.text").select(*documents.columns)
+    cut = substring_dedup.remove_repeated(documents, REPEAT_BYTES)
+    return cut.select(*["cut.text" if name == "text" else cut["document"][name].alias(name) for name in documents.columns])
 
 
 def mix_to_weights(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents in the proportions that the mixture asks for, each once at most."""
-    return mixing.mix_sources(documents, MIXED_SHARE).select(*documents.columns)
+    return mixing.mix_sources(documents, MIXED_SHARE).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

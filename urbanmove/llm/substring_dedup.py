@@ -161,7 +161,7 @@ def merge_spans(firsts: np.ndarray, lasts: np.ndarray, length: int) -> tuple[np.
 def remove_repeated(documents: DataFrame, length: int, text_column: str = "text") -> DataFrame:
     """Cut repeated strings of `length` bytes out of every text.
 
-    Returns the other columns of `documents` and a struct `cut`: n_bytes, n_removed, n_spans (maximal removed runs) and
+    Returns a struct `document` of the other columns and a struct `cut`: n_bytes, n_removed, n_spans (maximal removed runs) and
     kept_sha256 of the bytes that are left, and text, the same bytes without characters that a cut went through. Null
     texts count as empty and stay empty.
     """
@@ -189,10 +189,10 @@ def remove_repeated(documents: DataFrame, length: int, text_column: str = "text"
             fields = [pa.field(n, pa.string() if t == "string" else pa.int64()) for n, t in (x.split(":") for x in result.split(","))]
             yield pa.RecordBatch.from_arrays([rows.column("document"), pa.array(found, pa.struct(fields))], ["document", "cut"])
 
-    return joined.mapInArrow(cut, f"document {kind}, cut struct<{result}>").select("document.*", "cut")
+    return joined.mapInArrow(cut, f"document {kind}, cut struct<{result}>")
 
 
 def cut_documents(spark: SparkSession, data_dir: str, length: int = 400) -> DataFrame:
     """What is left of every document once repeated strings of 400 bytes are cut out."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return remove_repeated(documents, length).select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept_sha256")
+    return remove_repeated(documents, length).select("document.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept_sha256")

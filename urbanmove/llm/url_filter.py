@@ -61,14 +61,14 @@ def with_lexical_features(urls: DataFrame) -> DataFrame:
 
 
 def judge_urls(urls: DataFrame, rules: dict[str, str], labels: dict[str, int] = {"allow": 0, "block": 1}) -> DataFrame:
-    """Add host, path, rule and verdict to every row of `urls`, which has a column url.
+    """Add host, path, rule, verdict and chance (of a block) to every row of `urls`, which has a column url; old columns of these names give way.
 
     The rules label the URLs they fit, and trees trained on a bounded sample of those judge the rest. Suffix statistics are
     the number of URLs with the same last host label and the smoothed blocked share of those with a rule. If the
     rules fit URLs of one verdict only, or none, there is nothing to learn and the rest is allowed. Null URLs have an
     empty host and path and are judged like any other.
     """
-    names = [c for c in urls.columns if c not in {"host", "path", "rule", "verdict"}]
+    names = [c for c in urls.columns if c not in {"host", "path", "rule", "verdict", "chance"}]
     rows = urls.select(F.struct(*names).alias("row"), "url").withColumns({"host": url_part(F.col("url"), 1), "path": url_part(F.col("url"), 2)})
     rows = rows.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     rows = with_lexical_features(rows.withColumn("listed", F.coalesce(*[F.when(F.col("rule") == rule, labels[v]) for rule, v in rules.items()]).cast("double")))
