@@ -5,9 +5,8 @@ n-grams than the sum over the groups of the smaller count, so a tree of boxes ar
 without looking at the sets; the pairs that survive are verified on the sets.
 
 One tree over a whole corpus can't be shared out to many machines, so documents first meet: the hash range is cut into
-so many slices that two similar documents of a size have, on average, less than one difference in each. They agree in all of at
-least one slice if every slice is used; long documents use `MAX_SLICES` of them and miss each other with a
-chance below one in a billion. Documents that meet, directly or through others, form a neighbourhood with a tree of its own.
+so many slices that two similar documents of a size have, on average, less than one difference in each. They agree in about a third
+of the slices, and with `MAX_SLICES` of them two similar documents miss each other once in some ten million pairs right at the threshold, and far less often above it. Documents that meet, directly or through others, form a neighbourhood with a tree of its own.
 """
 
 from __future__ import annotations
@@ -25,9 +24,10 @@ from urbanmove.llm.text import LOWER, SPACE, RollingHash, mix, spans, text_chunk
 from urbanmove.operators.graph import component_labels
 from urbanmove.sources.workspace import new_folder
 
-MAX_SLICES = 48
-SMALL_SET = 64
-"""Sets up to this size are cut into slices in three ways, as a slice may be empty."""
+MAX_SLICES = 64
+"""Slices used of a set; a small set, which has fewer, is cut in several ways to get as many."""
+LEAST_IN_SLICE = 3
+"""Slices with fewer n-grams are left out, or any common phrase would make documents meet."""
 SIZE_STEP = 2**0.5
 """Ratio of the set sizes that share one way of slicing."""
 BLOCK_ROWS = 512
@@ -69,15 +69,15 @@ def meeting_keys(grams: np.ndarray, similarity: float) -> np.ndarray:
         slices = int(smaller * (1 - similarity) / similarity + 1e-9) + 1
         if slices == 1:
             continue  # such small sets are similar only if they are equal
-        for way in range(3 if smaller < SMALL_SET else 1):
+        for way in range(-(-MAX_SLICES // slices)):
             places = np.sort(mix(grams + np.uint64(way)))
             used = min(slices, MAX_SLICES)
             borders = (np.arange(used + 1, dtype=object) * (1 << 64) // slices).clip(max=(1 << 64) - 1).astype(np.uint64)
             cuts = np.searchsorted(places, borders)
             cuts[-1] = len(places) if used == slices else cuts[-1]
             sums = np.r_[np.uint64(0), np.cumsum(mix(places))]
-            label = np.arange(used, dtype=np.uint64) + np.uint64((level * 4 + way) << 16)
-            keys.append(mix(mix(sums[cuts[1:]] - sums[cuts[:-1]]) + label)[cuts[1:] > cuts[:-1]])
+            label = np.arange(used, dtype=np.uint64) + np.uint64((level << 32) + (way << 16))
+            keys.append(mix(mix(sums[cuts[1:]] - sums[cuts[:-1]]) + label)[np.diff(cuts) >= LEAST_IN_SLICE])
     return np.concatenate([np.zeros(0, np.uint64), *keys])
 
 
