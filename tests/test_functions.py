@@ -69,3 +69,11 @@ def test_iso_calendar_keys(spark):
 def test_parse_count_reads_whole_numbers_only(spark):
     df = spark.createDataFrame([("12",), ("-3",), ("",), ("NULL",), ("1,234",), ("n/a",), (None,), ("99999999999999999999",)], "c string")
     assert [r[0] for r in df.select(parse_count("c")).collect()] == [12, -3, None, None, None, None, None, None]
+
+
+def test_times_keep_to_the_clock(spark):
+    from urbanmove.functions.dates import try_parse_reading_time, try_parse_trip_time
+
+    rows = spark.createDataFrame([("2020-01-02 08:00:60.000", "01/02/2020 12:05:00 AM"), ("2020-01-02 08:00:59.001", "01/02/2020 13:05:00 PM")], "a string, b string")
+    got = rows.select(try_parse_trip_time("a").cast("string"), try_parse_reading_time("b").cast("string")).collect()
+    assert [tuple(r) for r in got] == [(None, "2020-01-02 00:05:00"), ("2020-01-02 08:00:59.001", None)]

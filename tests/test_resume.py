@@ -43,7 +43,7 @@ def test_trip_load_redoes_a_file_whose_commit_was_lost(spark, sf001):
     log = spark.read.parquet(f"{root}/_loaded_files").filter(F.col("source_file") != "tripdata_202005.csv")
     root2 = fresh_root("trips-crash2")
     log.write.parquet(f"{root2}/_loaded_files")
-    spark.read.parquet(f"{root}/trips").write.partitionBy("file_month").parquet(f"{root2}/trips")
+    spark.read.parquet(f"{root}/trips").write.partitionBy("file_month", "source_file").parquet(f"{root2}/trips")
     out = ingest.load_trip_files_into(spark, raw, root2)
     assert_same_rows(collect(out), collect(ingest.loaded_trips_of(raw)))
 
@@ -63,6 +63,25 @@ def test_bike_readings_resume_from_committed_id(spark, data_root):
     assert full.count() == full.select("id").distinct().count()
 
 
+def test_later_readings_are_loaded_whatever_their_ids(spark):
+    row = lambda i: (i, 1, "01/02/2020 11:15:00 PM", 0, "7")
+    root = fresh_root("readings")
+    deliveries = [[-5, 0, 3], [-5, 0, 3, 4, 90_000_000_000], [-5, 0, 3, 4, 90_000_000_000, 90_000_000_001]]
+    for ids in deliveries:
+        raw = spark.createDataFrame([row(i) for i in ids], "id long, counts long, date string, status int, site string")
+        assert sorted(r.id for r in ingest.load_bike_counts_into(spark, raw, root).collect()) == ids
+
+
+def test_a_second_file_of_a_month_leaves_the_first(spark, sf0001):
+    raw = tables.bike_trips(spark, sf0001).filter(F.col("source_file") == "tripdata_202003.csv")
+    root = fresh_root("trips")
+    first = ingest.load_trip_files_into(spark, raw, root).count()
+    second = raw.limit(5).withColumn("source_file", F.lit("tripdata_202003_late.csv"))
+    both = ingest.load_trip_files_into(spark, second, root)
+    assert both.filter(F.col("source_file") == "tripdata_202003.csv").count() == first > 0
+    assert both.count() > first
+
+
 def test_versioned_merge_is_idempotent(spark, data_root):
     raw = tables.case_counts(spark, os.path.join(data_root, "odd"))
     clean, conflicts = ingest.case_delivery_of(raw)

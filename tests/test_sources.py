@@ -37,7 +37,7 @@ def test_by_header_drops_repeated_headers_and_keeps_markers(spark, folder):
 
 def test_positional_reader_handles_quotes(spark, folder):
     path = write(folder, "counts.csv", 'id,count,date,unused,site\n1,5,"03/01/2020 12:00:00 AM",0,"1""0"\n2,,03/01/2020,0,9\n')
-    df = csv_sources.read_csv_positional(spark, path, {"count": 1, "date": 2, "site": 4})
+    df = csv_sources.read_csv_positional(spark, path, {"count": 1, "date": 2, "site": 4}, header="id")
     assert sorted((tuple(r) for r in df.collect()), key=str) == [("5", "03/01/2020 12:00:00 AM", '1"0'), (None, "03/01/2020", "9")]
 
 

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from urbanmove.functions.columns import as_column
 
 # Text shapes of the raw date formats, as full-match regular expressions.
-US_DATE_FORM = r"^\d{2}/\d{2}/\d{4}$"
-ISO_DATE_FORM = r"^\d{4}-\d{2}-\d{2}$"
-US_READING_FORM = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$"
-TRIP_TIME_FORM = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}\.\d{3})$"
+US_DATE_FORM = r"\A\d{2}/\d{2}/\d{4}\z"
+ISO_DATE_FORM = r"\A\d{4}-\d{2}-\d{2}\z"
+US_READING_FORM = r"\A\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):\d{2}:\d{2} (AM|PM)\z"
+TRIP_TIME_FORM = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}\z"
 
 
 def parse_us_date(c) -> Column:
@@ -60,50 +60,18 @@ def day_of(c) -> Column:
 
 
 def try_parse_reading_time(c) -> Column:
-    """``MM/dd/yyyy hh:mm:ss AM|PM`` to a zone-less timestamp; null when malformed.
-
-    Built from the captured fields with ``try_make_timestamp_ntz`` so that the
-    wall-clock value never passes through a session time zone.
-    """
+    """``MM/dd/yyyy hh:mm:ss AM|PM`` to a zone-less timestamp; null when malformed."""
     c = as_column(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, US_READING_FORM, i)
-
-    hour12 = part(4).try_cast("int")
-    hour_ok = (hour12 >= 1) & (hour12 <= 12)
-    hour24 = F.when(part(7) == "PM", hour12 % 12 + 12).otherwise(hour12 % 12)
-    return F.when(
-        c.rlike(US_READING_FORM) & hour_ok,
-        F.try_make_timestamp_ntz(
-            part(3).try_cast("int"),
-            part(1).try_cast("int"),
-            part(2).try_cast("int"),
-            hour24,
-            part(5).try_cast("int"),
-            part(6).try_cast("decimal(8,6)"),
-        ),
-    )
+    hour = F.substring(c, 12, 2).try_cast("int") % 12 + F.when(F.substring(c, 21, 1) == "P", 12).otherwise(0)
+    day = F.concat_ws("-", F.substring(c, 7, 4), F.substring(c, 1, 2), F.substring(c, 4, 2))
+    time = F.concat(F.lpad(hour.cast("string"), 2, "0"), F.substring(c, 14, 6))
+    return F.when(c.rlike(US_READING_FORM), F.concat_ws(" ", day, time).try_cast("timestamp_ntz"))
 
 
 def try_parse_trip_time(c) -> Column:
     """``yyyy-MM-dd HH:mm:ss.SSS`` to a zone-less timestamp; null when malformed."""
     c = as_column(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TRIP_TIME_FORM, i)
-
-    return F.when(
-        c.rlike(TRIP_TIME_FORM),
-        F.try_make_timestamp_ntz(
-            part(1).try_cast("int"),
-            part(2).try_cast("int"),
-            part(3).try_cast("int"),
-            part(4).try_cast("int"),
-            part(5).try_cast("int"),
-            part(6).try_cast("decimal(8,6)"),
-        ),
-    )
+    return F.when(c.rlike(TRIP_TIME_FORM), c.try_cast("timestamp_ntz"))
 
 
 def month_key(d) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from urbanmove.functions.columns import as_column
 
 # A whole number written as digits with an optional leading minus.
-WHOLE_NUMBER_FORM = r"^-?\d+$"
+WHOLE_NUMBER_FORM = r"\A-?\d+\z"
 # Text that stands for a missing value in the raw files.
 MISSING_MARKERS = ("", "NULL")
 

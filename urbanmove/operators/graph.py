@@ -3,43 +3,32 @@
 Each iteration is a join of the current node values with the edges and a
 grouped aggregate, so the work is distributed like any other join. Lineage
 is cut with reliable ``checkpoint()`` (written to the session's shared
-checkpoint folder) after every iteration, so a lost executor recomputes at
-most one iteration and each plan stays one step deep; deeper lazy plans
-cost more to optimise than the saved actions. Only one number per check
+checkpoint folder) every iteration, so a lost executor recomputes one
+at most and plans stay shallow. Only one number per check
 (the change since the last check) reaches the driver.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanmove.sources.workspace import checkpoint_root
 
-# Rows of node or edge tables per partition of the iteration state. Graph
-# tables are small next to the trips they come from; sizing their partitions
-# by row count keeps a small graph in a few tasks and spreads a large one.
-ROWS_PER_PARTITION = 2_000_000
-
-
-def _sized(df: DataFrame, rows: int) -> DataFrame:
-    parts = max(1, -(-rows // ROWS_PER_PARTITION))
-    return df.repartition(parts) if parts > 1 else df.coalesce(1)
-
-
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 500,
     check_every: int = 1,
 ) -> DataFrame:
     """Weighted PageRank with dangling-node mass spread evenly over all nodes.
 
     ``nodes`` has ``node``; ``edges`` has ``src, dst, weight`` between listed
     nodes. Returns ``node, rank``; ranks sum to 1. Iterates until the L1
-    change over ``check_every`` iterations is below ``tol`` (or ``max_iter``).
+    change over ``check_every`` iterations is below ``tol``, which the damping makes sure of.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -48,14 +37,14 @@ def pagerank(
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("__out"))
     transitions = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("__out")).alias("__p"))
-    transitions = _sized(transitions, edges.count()).checkpoint()
-    nodes = _sized(nodes, n).checkpoint()
-    dangling = _sized(nodes.join(out_weight.withColumnRenamed("src", "node"), "node", "left_anti").select("node"), n)
+    transitions = transitions.checkpoint()
+    nodes = nodes.checkpoint()
+    dangling = nodes.join(out_weight.withColumnRenamed("src", "node"), "node", "left_anti").select("node")
     dangling = dangling.checkpoint()
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
     base = (1.0 - damping) / n
     previous = ranks
-    for it in range(1, max_iter + 1):
+    for it in count(1):
         # The dangling mass is one number per iteration: a one-row aggregate
         # joined on a constant key, which Spark broadcasts.
         lost = ranks.join(dangling, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("__lost"))
@@ -75,8 +64,7 @@ def pagerank(
                 ),
             )
         )
-        ranks = _sized(ranks, n)
-        if it % check_every == 0 or it == max_iter:
+        if it % check_every == 0:
             ranks = ranks.checkpoint()
             delta = (
                 ranks.alias("a")

@@ -51,7 +51,7 @@ from urbanmove.operators.windows import running_total
 from urbanmove.plans import bicycles, cases, subway, trips
 from urbanmove.plans.ingest import bike_readings
 from urbanmove.sources import sinks, storage, tables
-from urbanmove.sources.workspace import job_folder
+from urbanmove.sources.workspace import delivery_folder
 
 # Long trips for the share-of-total block: above 20 minutes.
 LONG_TRIP_SECONDS = 1200
@@ -87,7 +87,7 @@ def sql_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the running case totals as printf-formatted lines and return the lines written."""
     df = cases.cumulative_cases(spark, data_dir)
-    folder = f"{job_folder(spark, 'formatted_cases', data_dir)}/lines"
+    folder = f"{delivery_folder(spark, 'formatted_cases', data_dir)}/lines"
     cols = ["date_of_interest"]
     for prefix in ["", "bx_", "bk_", "mn_", "qn_", "si_"]:
         cols += [f"{prefix}case_count", f"{prefix}cumulative_total"]
@@ -97,7 +97,7 @@ def write_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write per-borough turnstile totals as sorted headerless CSV and return the rows read back."""
-    folder = f"{job_folder(spark, 'delimited_turnstile', data_dir)}/rows"
+    folder = f"{delivery_folder(spark, 'delimited_turnstile', data_dir)}/rows"
     by_borough = subway.turnstile_by_borough(spark, data_dir)
     storage.write_once(spark, folder, lambda path: sinks.write_delimited(by_borough, path, order_by=["date", "borough"]))
     return spark.read.schema("date date, borough string, entries long, exits long").csv(folder, escape='"')

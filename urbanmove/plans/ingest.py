@@ -29,7 +29,7 @@ from urbanmove.functions import (
 )
 from urbanmove.sources import storage, tables
 from urbanmove.sources.schemas import BIKE_TRIPS
-from urbanmove.sources.workspace import job_folder, path_exists
+from urbanmove.sources.workspace import checkpoint_root, delivery_folder, job_folder, path_exists
 
 # ---- trips -----------------------------------------------------------------------
 
@@ -52,6 +52,7 @@ TRIP_QUARANTINE = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
+WRITERS_PER_FILE = 4
 FILE_PATTERN = r"(\d{4})(\d{2})"
 
 
@@ -145,12 +146,13 @@ LOADED_FILES = T.StructType([T.StructField("source_file", T.StringType()), T.Str
 def load_trip_files_into(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Load the monthly files not yet recorded under ``root`` and return the whole table.
 
-    The rows of pending files are de-duplicated and checked once (persisted),
-    then written to the trip table and to the quarantine, each write replacing
-    exactly their month partitions; the files are then recorded in the file
+    The rows of pending files are de-duplicated and checked once, then written
+    to the trip table and to the quarantine, each write replacing exactly the
+    pending files' partitions; other files of the same month stay. The files are then recorded in the file
     log. A stop before the log row leaves the files pending, and the next run
     rewrites their partitions: no file is skipped or doubled.
     """
+    checkpoint_root(spark)
     log_path, table_path, quarantine_path = f"{root}/_loaded_files", f"{root}/trips", f"{root}/quarantine"
     loaded = storage.read_log(spark, log_path, LOADED_FILES)
     files = raw.select("source_file").distinct().withColumn("file_month", file_month("source_file"))
@@ -158,20 +160,18 @@ def load_trip_files_into(spark: SparkSession, raw: DataFrame, root: str) -> Data
     # File names are metadata: one row per delivered file.
     pending_files = [(r.source_file, r.file_month) for r in pending.collect()]
     if pending_files:
-        months = sorted({m for _, m in pending_files})
-        # A month is rewritten whole, so every file of a pending month is reloaded.
-        batch = raw.filter(file_month("source_file").isin(*months))
-        # Distinct rows with their checks, computed once for both outputs.
-        checked = _trip_checks(batch.distinct()).withColumn("__reason", _trip_reason()).persist()
-        try:
-            storage.replace_partitions(_typed_trips(checked.filter(F.col("__reason").isNull())), table_path, ["file_month"])
-            quarantine = checked.filter(F.col("__reason").isNotNull()).select(
-                *[F.col("__reason").alias("reason") if c == "reason" else F.col(c) for c in TRIP_QUARANTINE.fieldNames()],
-                file_month("source_file").alias("file_month"),
-            )
-            storage.replace_partitions(quarantine, quarantine_path, ["file_month"])
-        finally:
-            checked.unpersist()
+        batch = raw.filter(F.col("source_file").isin(*[name for name, _ in pending_files]))
+        # Distinct rows with their checks, computed once for both outputs and dealt out so that
+        # a file's rows are written by a few tasks.
+        spread = F.pmod(F.xxhash64("starttime", "bikeid"), F.lit(WRITERS_PER_FILE))
+        checked = _trip_checks(batch.distinct()).withColumn("__reason", _trip_reason()).repartition("source_file", spread).checkpoint()
+        unit = ["file_month", "source_file"]
+        storage.replace_partitions(_typed_trips(checked.filter(F.col("__reason").isNull())), table_path, unit)
+        quarantine = checked.filter(F.col("__reason").isNotNull()).select(
+            *[F.col("__reason").alias("reason") if c == "reason" else F.col(c) for c in TRIP_QUARANTINE.fieldNames()],
+            file_month("source_file").alias("file_month"),
+        )
+        storage.replace_partitions(quarantine, quarantine_path, unit)
         storage.append_log(spark, log_path, pending_files, LOADED_FILES)
     if not path_exists(spark, table_path):
         return spark.createDataFrame([], LOADED_TRIPS)
@@ -184,7 +184,7 @@ def _raw_trips(spark, data_dir):
 
 def load_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, validated trip table, each monthly file loaded once; resumes after a stop."""
-    root = job_folder(spark, "trip_table", tables.table_path(data_dir, "bike_trips"))
+    root = job_folder(spark, "trip_table_by_file", tables.table_path(data_dir, "bike_trips"))
     return load_trip_files_into(spark, _raw_trips(spark, data_dir), root)
 
 
@@ -279,7 +279,7 @@ def _raw_turnstile(spark, data_dir):
 def load_turnstile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed turnstile table written to the workspace, unreadable rows quarantined beside it."""
     raw = _raw_turnstile(spark, data_dir)
-    root = job_folder(spark, "turnstile_table", tables.table_path(data_dir, "turnstile_counts"))
+    root = delivery_folder(spark, "turnstile_table", tables.table_path(data_dir, "turnstile_counts"))
     storage.write_once(spark, f"{root}/quarantine", turnstile_quarantine_of(raw).write.mode("overwrite").parquet)
     storage.write_once(spark, f"{root}/turnstile", loaded_turnstile_of(raw).write.mode("overwrite").parquet)
     return spark.read.schema(LOADED_TURNSTILE).parquet(f"{root}/turnstile")
@@ -314,6 +314,7 @@ BATCH_LOG = T.StructType(
     ]
 )
 DEFAULT_BATCH_IDS = 50_000_000
+"""Width of the id range that one batch covers, from the first id not yet loaded."""
 
 
 def bike_readings_of(raw: DataFrame) -> DataFrame:
@@ -328,25 +329,26 @@ def load_bike_counts_into(
 ) -> DataFrame:
     """Append readings in id-range batches above the committed high-water id.
 
-    Batch ``(hw, hw + batch_ids]`` is written to its own folder named by its
-    first id and then committed by a log row; a stop before the commit leaves
+    A batch starts at the smallest id above the highest one loaded and is
+    written to its own folder, named by that id. It is then committed by a log
+    row with the highest id it holds, so later deliveries continue there; a stop before the commit leaves
     the batch to be rewritten (same folder, same rows) on the next run. Only
     committed folders are read back. ``max_batches`` bounds one run's work.
     """
     log_path = f"{root}/_batches"
     log = storage.read_log(spark, log_path, BATCH_LOG)
     high = log.agg(F.max("last_id")).first()[0]
-    high = 0 if high is None else int(high)
-    top = raw.agg(F.max("id")).first()[0]
     done = 0
-    while top is not None and high < int(top) and (max_batches is None or done < max_batches):
-        last = high + batch_ids
-        batch = bike_readings_of(raw.filter((F.col("id") > high) & (F.col("id") <= last)))
-        folder = f"{root}/batches/first_id={high + 1}"
-        batch.write.mode("overwrite").parquet(folder)
-        rows = spark.read.schema(BIKE_READINGS).parquet(folder).count()
-        storage.append_log(spark, log_path, [(high + 1, last, rows)], BATCH_LOG)
-        high, done = last, done + 1
+    while max_batches is None or done < max_batches:
+        pending = raw if high is None else raw.filter(F.col("id") > high)
+        first = pending.agg(F.min("id")).first()[0]
+        if first is None:
+            break
+        folder = f"{root}/batches/first_id={first}"
+        bike_readings_of(pending.filter(F.col("id") < first + batch_ids)).write.mode("overwrite").parquet(folder)
+        high, rows = spark.read.schema(BIKE_READINGS).parquet(folder).agg(F.max("id"), F.count("*")).first()
+        storage.append_log(spark, log_path, [(first, high, rows)], BATCH_LOG)
+        done += 1
     committed = [f"{root}/batches/first_id={r.first_id}" for r in storage.read_log(spark, log_path, BATCH_LOG).collect()]
     if not committed:
         return spark.createDataFrame([], BIKE_READINGS)
@@ -477,7 +479,7 @@ def load_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the case delivery into the case table keyed by date; conflicts reported beside it."""
     root = job_folder(spark, "case_table", tables.table_path(data_dir, "case_counts"))
     clean, conflicts = case_delivery_of(tables.case_counts(spark, data_dir))
-    storage.write_once(spark, f"{root}/conflicts", conflicts.write.mode("overwrite").parquet)
+    storage.write_once(spark, f"{delivery_folder(spark, 'case_conflicts', tables.table_path(data_dir, 'case_counts'))}/conflicts", conflicts.write.mode("overwrite").parquet)
     return storage.merge_versioned(spark, f"{root}/table", clean, ["date"], CASE_TABLE)
 
 
@@ -485,7 +487,7 @@ def load_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the ridership delivery into a table keyed by agency and date; conflicts reported."""
     root = job_folder(spark, "ridership_table", tables.table_path(data_dir, "transit_ridership"))
     clean, conflicts = ridership_delivery_of(tables.transit_ridership(spark, data_dir))
-    storage.write_once(spark, f"{root}/conflicts", conflicts.write.mode("overwrite").parquet)
+    storage.write_once(spark, f"{delivery_folder(spark, 'ridership_conflicts', tables.table_path(data_dir, 'transit_ridership'))}/conflicts", conflicts.write.mode("overwrite").parquet)
     return storage.merge_versioned(spark, f"{root}/table", clean, ["agency", "date"], RIDERSHIP_TABLE)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from urbanmove.plans import bicycles, cases, subway, trips
 from urbanmove.sources import storage, tables
-from urbanmove.sources.workspace import job_folder
+from urbanmove.sources.workspace import delivery_folder
 
 REPORT_LOG = T.StructType([T.StructField("result", T.StringType()), T.StructField("rows", T.LongType())])
 
@@ -91,5 +91,5 @@ def run_reports_into(spark: SparkSession, data_dir: str, root: str, stop_after:
 
 def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every report in dependency order, resuming after a stop; one row per result."""
-    root = job_folder(spark, "reports", data_dir)
+    root = delivery_folder(spark, "reports", data_dir)
     return run_reports_into(spark, data_dir, root)

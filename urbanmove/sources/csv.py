@@ -32,20 +32,16 @@ def read_csv_by_header(spark: SparkSession, path, columns) -> DataFrame:
     return drop_header_rows(df.select(*columns), columns[0], columns[0])
 
 
-def read_csv_positional(spark: SparkSession, path, fields: dict[str, int]) -> DataFrame:
+def read_csv_positional(spark: SparkSession, path, fields: dict[str, int], header: str | None = None) -> DataFrame:
     """Text columns picked by 0-based position and renamed.
 
-    The file is read without a header so that every physical line is a row;
-    rows repeating the header's first field (including the first line) are
-    dropped wherever they occur.
+    Every line is a row. If the files have header lines, ``header`` names
+    their first field, and rows that start with it are dropped wherever they occur.
     """
     df = spark.read.csv(path, header=False, escape='"')
-    first_header = df.limit(1).select(F.col("_c0")).first()
     cols = [F.col(f"_c{pos}").alias(name) for name, pos in fields.items()]
-    out = df.select(F.col("_c0").alias("__first"), *cols)
-    if first_header is not None:
-        out = out.filter(~F.col("__first").eqNullSafe(F.lit(first_header[0])))
-    return out.drop("__first")
+    rows = df if header is None else df.filter(~F.col("_c0").eqNullSafe(F.lit(header)))
+    return rows.select(*cols)
 
 
 def read_csv_many(spark: SparkSession, paths, columns=None) -> DataFrame:

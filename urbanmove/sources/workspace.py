@@ -51,6 +51,19 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/urbanmove/{job}/{key}"
 
 
+def delivery_folder(spark: SparkSession, job: str, *inputs: str) -> str:
+    """Folder for results of the inputs as they are now: changed, added or removed files lead to another folder."""
+    jvm = spark.sparkContext._jvm
+    seen = []
+    for path in inputs:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            seen.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
+    return f"{job_folder(spark, job, *inputs)}/{hashlib.sha1(chr(10).join(sorted(seen)).encode()).hexdigest()[:16]}"
+
+
 def new_folder(spark: SparkSession, job: str) -> str:
     """A folder in the shared workspace that no other run uses, for results a job writes and reads back."""
     return f"{checkpoint_root(spark)}/urbanmove/{job}/{uuid.uuid4().hex}"
