@@ -101,6 +101,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
         edges.filter(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other"))
         .distinct()
+        .checkpoint()  # links that a recomputation would give anew must not change between the reads below
     )
     seen = None
     while True:
