@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from urbanmove.plans import quality
 from urbanmove.sources import csv as csv_sources
 from urbanmove.sources import sinks, tables
 from urbanmove.sources.tables import MissingColumnError
@@ -64,3 +65,17 @@ def test_delimited_lines_quote_commas_and_reread(spark, folder):
     fmt = os.path.join(folder, "fmt")
     sinks.write_formatted(df, "%s|%s", ["site", "name"], fmt)
     assert sorted(r.value for r in spark.read.text(fmt).collect()) == ["10|Main St, North", '9|Say "hi"']
+
+
+def test_rendered_rows_quote_commas_quotes_and_line_breaks(spark):
+    rows = spark.createDataFrame([("a,b", 'say "x"', None, 1.0), ("two\nlines", "plain", 3, 2.5)], "a string, b string, c long, d double")
+    lines = [r.value for r in rows.select(sinks.render_row("a", "b", "c", "d").alias("value")).collect()]
+    assert lines == ['"a,b","say ""x""",,1.0', '"two\nlines",plain,3,2.5']
+
+
+def test_validation_stops_when_an_unchecked_column_is_absent(spark, sf0001, tmp_path):
+    for name in quality.CHECKS:
+        table = spark.read.parquet(tables.table_path(sf0001, name)).limit(5)
+        table.drop("bikeid").write.parquet(tables.table_path(str(tmp_path), name))
+    with pytest.raises(MissingColumnError, match="bikeid"):
+        quality.input_validation_report(spark, str(tmp_path))

@@ -6,7 +6,7 @@ the readings' own timestamps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanmove.functions import day_type, month_key
@@ -77,6 +77,35 @@ def site_year_over_year_of(readings: DataFrame, year: int = 2020, base_year: int
     return align_by_iso_weekday(current, base, extra_keys=["site"]).select("date", "site", "count", "baseline_count")
 
 
+def site_daily_estimate_of(readings: DataFrame) -> DataFrame:
+    """Observed and estimated full-day count per site and day.
+
+    A day that lacks readings is scaled up by what the site usually counts in
+    a full day of that type over what it usually counts in the intervals that
+    were read. An interval that was read twice counts once, with its mean.
+    """
+    intervals = _counted(readings).groupBy("site", "reading_start").agg(F.avg("counts").alias("value"))
+    hours = reuse_once(
+        intervals.groupBy(
+            "site",
+            F.to_date("reading_start").alias("date"),
+            day_type(F.col("reading_start")).alias("day_type"),
+            F.hour("reading_start").alias("hour"),
+        ).agg(F.count(F.lit(1)).alias("intervals"), F.sum("value").alias("observed"))
+    )
+    usual = hours.groupBy("site", "day_type", "hour").agg((F.sum("observed") / F.sum("intervals")).alias("usual"))
+    full = INTERVALS_PER_DAY / 24 * F.sum("usual").over(Window.partitionBy("site", "day_type"))
+    slot = [F.col(f"h.{c}").eqNullSafe(F.col(f"u.{c}")) for c in ("site", "day_type", "hour")]
+    days = hours.alias("h").join(usual.withColumn("full", full).alias("u"), slot).groupBy("h.site", "date").agg(
+        F.sum("intervals").alias("intervals"),
+        F.sum("observed").alias("observed"),
+        F.first("full").alias("full"),
+        F.sum(F.col("intervals") * F.col("usual")).alias("seen"),
+    )
+    estimate = F.try_divide(F.col("observed") * F.col("full"), F.col("seen"))
+    return days.select("site", "date", "intervals", "observed", estimate.alias("estimate"))
+
+
 def citywide_daily_counts_of(readings: DataFrame) -> DataFrame:
     """Sum of present counts per day over all sites."""
     r = _counted(readings)
@@ -182,6 +211,11 @@ def site_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_year_over_year_of(bike_readings(spark, data_dir))
 
 
+def site_daily_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated full-day bicycle count per site and day, so that days with missing readings compare fairly."""
+    return site_daily_estimate_of(bike_readings(spark, data_dir))
+
+
 def bicycle_daily_vs_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citywide daily bicycle count beside daily new and cumulative cases."""
     return bicycle_daily_vs_cases_of(bike_readings(spark, data_dir), loaded_cases(spark, data_dir))

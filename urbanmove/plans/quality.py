@@ -82,9 +82,9 @@ def column_report(df: DataFrame, table_name: str, checks) -> DataFrame:
 
 
 def input_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null, marker and malformed counts of the checked columns of all six raw tables."""
-    parts = [
-        column_report(tables.read_table(spark, data_dir, t, [c for c, _ in checks]), t, checks)
-        for t, checks in CHECKS.items()
-    ]
+    """Null, marker and malformed counts of the checked columns of all six raw tables.
+
+    Every declared column must be there, also those without a check; a missing one stops the job.
+    """
+    parts = [column_report(tables.read_table(spark, data_dir, t), t, checks) for t, checks in CHECKS.items()]
     return reduce(DataFrame.unionByName, parts)

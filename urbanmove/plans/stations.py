@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from urbanmove.operators.graph import connected_components, pagerank
 from urbanmove.operators.joins import reuse_once
 from urbanmove.plans.ingest import loaded_trips
-from urbanmove.sources.workspace import checkpoint_root
+from urbanmove.sources import storage, tables
+from urbanmove.sources.workspace import checkpoint_root, delivery_folder
 
 TOP_STATIONS = 10
 
@@ -262,8 +263,10 @@ def cumulative_trips_by_station(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One descriptive row per station, derived from the trips."""
-    return station_dimension_of(loaded_trips(spark, data_dir))
+    """One descriptive row per station, derived from the trips and written as the station table."""
+    folder = f"{delivery_folder(spark, 'station_table', tables.table_path(data_dir, 'bike_trips'))}/stations"
+    storage.write_once(spark, folder, lambda path: station_dimension_of(loaded_trips(spark, data_dir)).write.mode("overwrite").parquet(path))
+    return spark.read.parquet(folder)
 
 
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:

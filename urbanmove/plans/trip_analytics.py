@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanmove.functions import day_type, haversine_km, month_key
+from urbanmove.operators.joins import reuse_once
 from urbanmove.operators.windows import trailing_mean
 from urbanmove.plans.ingest import loaded_trips
 
@@ -184,6 +185,57 @@ def trips_7day_average_of(trips: DataFrame) -> DataFrame:
     return trailing_mean(daily_trips_of(trips), "date", "trips").select("date", "trips", "days_in_window", "avg_7day")
 
 
+def peak_trips_daily_of(trips: DataFrame) -> DataFrame:
+    """Most trips under way at one moment of each day, and the first moment with that many.
+
+    A start adds one trip and a stop takes one away, so the trips under way are
+    a running sum. It is built up from minutes: each has its own running sum,
+    which is raised by the sum of the day's earlier minutes. What is under way
+    at midnight comes from a running sum over one row per day. So no task
+    holds more than a minute of single moments, however busy a day was.
+    """
+    ends = trips.filter(F.col("stoptime") > F.col("starttime")).select(
+        F.inline(
+            F.array(
+                F.struct(F.col("starttime").alias("at"), F.lit(1).alias("change")),
+                F.struct(F.col("stoptime").alias("at"), F.lit(-1).alias("change")),
+            )
+        )
+    )
+    moments = reuse_once(ends.groupBy("at").agg(F.sum("change").alias("change")).withColumn("date", F.to_date("at")))
+
+    by_date = Window.orderBy("date")
+    days = moments.groupBy("date").agg(F.sum("change").alias("change")).select(
+        F.col("date").alias("first"),
+        F.coalesce(F.lead("date").over(by_date), F.date_add("date", 1)).alias("next"),
+        F.sum("change").over(by_date).alias("after"),
+        "change",
+    )
+    # Days without a start or stop carry on with what was under way before them.
+    midnights = days.select("*", F.explode(F.sequence("first", F.date_sub("next", 1))).alias("date")).select(
+        F.col("date").cast("timestamp_ntz").alias("at"),
+        F.when(F.col("date") == F.col("first"), F.col("after") - F.col("change")).otherwise(F.col("after")).alias("change"),
+        "date",
+    )
+
+    changes = moments.unionByName(midnights).groupBy("date", "at").agg(F.sum("change").alias("change"))
+    changes = changes.withColumn("minute", F.hour("at") * 60 + F.minute("at"))
+    inside = F.sum("change").over(Window.partitionBy("date", "minute").orderBy("at"))
+    minutes = changes.withColumn("level", inside).groupBy("date", "minute").agg(
+        F.sum("change").alias("change"), F.min(F.struct((-F.col("level")).alias("below"), "at")).alias("top")
+    )
+    before = F.sum("change").over(Window.partitionBy("date").orderBy("minute")) - F.col("change")
+    peaks = minutes.withColumn("before", before).groupBy("date").agg(
+        F.min(F.struct((F.col("top.below") - F.col("before")).alias("below"), F.col("top.at").alias("at"))).alias("top")
+    )
+    return peaks.select("date", (-F.col("top.below")).alias("peak_trips"), F.col("top.at").alias("peak_at")).filter("peak_trips > 0")
+
+
+def peak_trips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most bike-share trips under way at the same moment of each day, to size the fleet."""
+    return peak_trips_daily_of(loaded_trips(spark, data_dir))
+
+
 def trips_by_usertype_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trips and mean duration per user type."""
     return trips_by_usertype_daily_of(loaded_trips(spark, data_dir))

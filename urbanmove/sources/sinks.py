@@ -7,25 +7,29 @@ one partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def render_lines(df: DataFrame, columns=None) -> DataFrame:
-    """One comma-joined text line per row (``value`` column).
+def _field(name: str) -> Column:
+    text = F.col(name).cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike('[",\\n\\r]'), quoted).otherwise(text), F.lit(""))
+
+
+def render_row(*columns: str) -> Column:
+    """One comma-joined text value of the given columns.
 
     Numbers print as Spark casts them to text (``1081.0`` for doubles) and a
-    field holding a comma or quote is quoted, so the line re-reads as CSV.
-    Nulls print as empty fields.
+    field holding a comma, quote or line break is quoted, so the line re-reads
+    as CSV. Nulls print as empty fields.
     """
-    cols = columns or df.columns
-    fields = []
-    for c in cols:
-        text = F.col(c).cast("string")
-        needs_quotes = text.rlike('[",\\n]')
-        quoted = F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
-        fields.append(F.coalesce(F.when(needs_quotes, quoted).otherwise(text), F.lit("")))
-    return df.select(F.concat_ws(",", *fields).alias("value"))
+    return F.concat_ws(",", *[_field(c) for c in columns])
+
+
+def render_lines(df: DataFrame, columns=None) -> DataFrame:
+    """One comma-joined text line per row (``value`` column, see :func:`render_row`)."""
+    return df.select(render_row(*(columns or df.columns)).alias("value"))
 
 
 def write_delimited(df: DataFrame, path: str, order_by=None, mode: str = "overwrite") -> None:
@@ -45,8 +49,3 @@ def write_lines(df: DataFrame, path: str, order_by=None, mode: str = "overwrite"
     """Comma-joined lines (see :func:`render_lines`), sorted by ``order_by``."""
     out = df.orderBy(*order_by) if order_by else df
     render_lines(out).write.mode(mode).text(path)
-
-
-def render_row(*columns) -> "F.Column":
-    """One comma-joined text value of the given columns (nulls as empty fields)."""
-    return F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])

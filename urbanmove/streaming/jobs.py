@@ -52,8 +52,18 @@ def site_day_updates(readings: DataFrame) -> DataFrame:
     )
 
 
-def hourly_trip_updates(trips: DataFrame) -> DataFrame:
-    """Streaming per-hour trip counts and duration sums over distinct valid trips.
+STATION_HOUR_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("start_station_id", T.LongType()),
+        T.StructField("trips", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+def distinct_valid_trips(trips: DataFrame) -> DataFrame:
+    """Streaming valid trips, each once however often it is delivered.
 
     Exact copies are recognised by a SHA-256 digest of the whole row (its
     JSON form, which keeps nulls and field order apart), so the
@@ -61,12 +71,23 @@ def hourly_trip_updates(trips: DataFrame) -> DataFrame:
     """
     digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in trips.columns])), 256)
     distinct = trips.withColumn("__row", digest).dropDuplicates(["__row"])
-    valid = validated_trips_of(distinct.drop("__row"))
-    return valid.groupBy(F.window("starttime", "1 hour").alias("w")).agg(
+    return validated_trips_of(distinct.drop("__row"))
+
+
+def hourly_trip_updates(trips: DataFrame) -> DataFrame:
+    """Streaming per-hour trip counts and duration sums over distinct valid trips."""
+    return distinct_valid_trips(trips).groupBy(F.window("starttime", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("trips"), F.sum("tripduration").alias("duration_sum")
     ).select(F.col("w.start").alias("window_start"), "trips", "duration_sum")
 
 
+def station_hour_updates(trips: DataFrame) -> DataFrame:
+    """Streaming departures per hour and known start station over distinct valid trips."""
+    known = distinct_valid_trips(trips).filter(F.col("start_station_id").isNotNull())
+    hourly = known.groupBy(F.window("starttime", "1 hour").alias("w"), "start_station_id").agg(F.count(F.lit(1)).alias("trips"))
+    return hourly.select(F.col("w.start").alias("window_start"), "start_station_id", "trips")
+
+
 def bike_counts_stream_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and day bicycle totals from the readings stream, late readings included."""
     path = tables.table_path(data_dir, "bike_counts")
@@ -84,3 +105,12 @@ def trips_stream_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     run_to_changelog(updates, root, "trips_stream_hourly")
     state = current_state(spark, root, ["window_start"], ["trips", "duration_sum"], HOUR_SCHEMA)
     return state.select("window_start", "trips", (F.col("duration_sum") / F.col("trips")).alias("avg_duration"))
+
+
+def trips_stream_hourly_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly departures per start station from the trip-file stream."""
+    path = tables.table_path(data_dir, "bike_trips")
+    root = job_folder(spark, "station_trips_stream", path)
+    updates = station_hour_updates(stream_table(spark, path, BIKE_TRIPS))
+    run_to_changelog(updates, root, "trips_stream_hourly_by_station")
+    return current_state(spark, root, ["window_start", "start_station_id"], ["trips"], STATION_HOUR_SCHEMA)
