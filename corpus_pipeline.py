@@ -7,6 +7,7 @@ again, so a lost executor never sets the work back by more than a stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from urbanmove.llm import mixing, ngram_join, packing, repetition_quality, substring_dedup
 from urbanmove.sources.workspace import new_folder
@@ -28,9 +29,10 @@ def drop_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the passages that occur elsewhere too."""
+    """All documents, without the passages that occur elsewhere too; n_chars counts what is left."""
     cut = substring_dedup.remove_repeated(documents, REPEAT_BYTES)
-    return cut.select(*["cut.text" if name == "text" else cut["document"][name].alias(name) for name in documents.columns])
+    left = {"text": F.col("cut.text"), "n_chars": F.length("cut.text").cast("long")}
+    return cut.select(*[(left[name] if name in left else cut["document"][name]).alias(name) for name in documents.columns])
 
 
 def mix_to_weights(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

@@ -109,6 +109,14 @@ def test_packing_places_every_token_once(documents, texts, no_documents):
     assert packing.pack_documents(no_documents, costs).count() == 0
 
 
+def test_character_counts_follow_the_cut_texts(spark, documents):
+    counted = documents.withColumn("n_chars", F.length("text").cast("long"))
+    cut = corpus_pipeline.cut_repeated_passages(spark, counted, "")
+    assert cut.columns == counted.columns
+    assert cut.where("n_chars != length(text)").count() == 0
+    assert cut.agg(F.sum("n_chars")).first()[0] < counted.agg(F.sum("n_chars")).first()[0]
+
+
 def test_pipeline_runs_through(spark, documents, no_documents, tmp_path):
     for name, table in (("some", documents), ("none", no_documents)):
         table.write.parquet(str(tmp_path / name / "documents.parquet"))
