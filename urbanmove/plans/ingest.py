@@ -184,7 +184,7 @@ def _raw_trips(spark, data_dir):
 
 def load_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, validated trip table, each monthly file loaded once; resumes after a stop."""
-    root = job_folder(spark, "trip_table_by_file", tables.table_path(data_dir, "bike_trips"))
+    root = job_folder(spark, "trip_table_by_file", tables.find_table(spark, data_dir, "bike_trips"))
     return load_trip_files_into(spark, _raw_trips(spark, data_dir), root)
 
 
@@ -279,7 +279,7 @@ def _raw_turnstile(spark, data_dir):
 def load_turnstile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed turnstile table written to the workspace, unreadable rows quarantined beside it."""
     raw = _raw_turnstile(spark, data_dir)
-    root = delivery_folder(spark, "turnstile_table", tables.table_path(data_dir, "turnstile_counts"))
+    root = delivery_folder(spark, "turnstile_table", tables.find_table(spark, data_dir, "turnstile_counts"))
     storage.write_once(spark, f"{root}/quarantine", turnstile_quarantine_of(raw).write.mode("overwrite").parquet)
     storage.write_once(spark, f"{root}/turnstile", loaded_turnstile_of(raw).write.mode("overwrite").parquet)
     return spark.read.schema(LOADED_TURNSTILE).parquet(f"{root}/turnstile")
@@ -361,7 +361,7 @@ def _raw_bike_counts(spark, data_dir):
 
 def load_bike_counts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed bicycle readings appended batch by batch; resumes from the committed id."""
-    root = job_folder(spark, "bike_readings", tables.table_path(data_dir, "bike_counts"))
+    root = job_folder(spark, "bike_readings", tables.find_table(spark, data_dir, "bike_counts"))
     return load_bike_counts_into(spark, _raw_bike_counts(spark, data_dir), root)
 
 
@@ -477,17 +477,17 @@ def loaded_ridership_of(raw: DataFrame) -> DataFrame:
 
 def load_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the case delivery into the case table keyed by date; conflicts reported beside it."""
-    root = job_folder(spark, "case_table", tables.table_path(data_dir, "case_counts"))
+    root = job_folder(spark, "case_table", tables.find_table(spark, data_dir, "case_counts"))
     clean, conflicts = case_delivery_of(tables.case_counts(spark, data_dir))
-    storage.write_once(spark, f"{delivery_folder(spark, 'case_conflicts', tables.table_path(data_dir, 'case_counts'))}/conflicts", conflicts.write.mode("overwrite").parquet)
+    storage.write_once(spark, f"{delivery_folder(spark, 'case_conflicts', tables.find_table(spark, data_dir, 'case_counts'))}/conflicts", conflicts.write.mode("overwrite").parquet)
     return storage.merge_versioned(spark, f"{root}/table", clean, ["date"], CASE_TABLE)
 
 
 def load_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the ridership delivery into a table keyed by agency and date; conflicts reported."""
-    root = job_folder(spark, "ridership_table", tables.table_path(data_dir, "transit_ridership"))
+    root = job_folder(spark, "ridership_table", tables.find_table(spark, data_dir, "transit_ridership"))
     clean, conflicts = ridership_delivery_of(tables.transit_ridership(spark, data_dir))
-    storage.write_once(spark, f"{delivery_folder(spark, 'ridership_conflicts', tables.table_path(data_dir, 'transit_ridership'))}/conflicts", conflicts.write.mode("overwrite").parquet)
+    storage.write_once(spark, f"{delivery_folder(spark, 'ridership_conflicts', tables.find_table(spark, data_dir, 'transit_ridership'))}/conflicts", conflicts.write.mode("overwrite").parquet)
     return storage.merge_versioned(spark, f"{root}/table", clean, ["agency", "date"], RIDERSHIP_TABLE)
 
 

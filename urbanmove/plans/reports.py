@@ -11,14 +11,29 @@ re-run skips committed reports and rewrites the one that was in progress.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from urbanmove.functions import parse_us_date
 from urbanmove.plans import bicycles, cases, subway, trips
 from urbanmove.sources import storage, tables
+from urbanmove.sources.sinks import numbered_lines, write_lines
 from urbanmove.sources.workspace import delivery_folder
 
+
+def report_order(name: str, columns: list[str]) -> list[Column]:
+    """Sort key of a written result: its columns from left to right, after the real date or the ISO calendar day where that leads."""
+    leading = []
+    if name == "cumulative_cases":
+        leading = [parse_us_date(columns[0])]
+    elif name.startswith("turnstile_vs_ridership"):
+        leading = subway.calendar_sort_key()[:2]
+    return [*leading, *[F.col(c) for c in columns]]
+
+
 REPORT_LOG = T.StructType([T.StructField("result", T.StringType()), T.StructField("rows", T.LongType())])
 
 
@@ -93,3 +108,16 @@ def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every report in dependency order, resuming after a stop; one row per result."""
     root = delivery_folder(spark, "reports", data_dir)
     return run_reports_into(spark, data_dir, root)
+
+
+def reports_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every report, write each as sorted comma-joined text and return the lines: report, line_no, line."""
+    root = delivery_folder(spark, "reports", data_dir)
+    run_reports_into(spark, data_dir, root)
+    texts = []
+    for name, _, _ in report_steps(spark, data_dir):
+        result = spark.read.parquet(f"{root}/results/{name}")
+        order = report_order(name, result.columns)
+        storage.write_once(spark, f"{root}/text/{name}", lambda path: write_lines(result, path, order))
+        texts.append(numbered_lines(result, order).select(F.lit(name).alias("report"), "line_no", "line"))
+    return reduce(DataFrame.unionByName, texts)

@@ -264,7 +264,7 @@ def cumulative_trips_by_station(spark: SparkSession, data_dir: str) -> DataFrame
 
 def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One descriptive row per station, derived from the trips and written as the station table."""
-    folder = f"{delivery_folder(spark, 'station_table', tables.table_path(data_dir, 'bike_trips'))}/stations"
+    folder = f"{delivery_folder(spark, 'station_table', tables.find_table(spark, data_dir, 'bike_trips'))}/stations"
     storage.write_once(spark, folder, lambda path: station_dimension_of(loaded_trips(spark, data_dir)).write.mode("overwrite").parquet(path))
     return spark.read.parquet(folder)
 

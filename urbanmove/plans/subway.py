@@ -156,14 +156,21 @@ def agency_ridership(spark: SparkSession, data_dir: str, agency: str = DEFAULT_A
     return _rail(spark, data_dir, agency)
 
 
+def turnstile_vs_ridership(
+    spark: SparkSession, data_dir: str, year: int = 2020, measure: str = "current", agency: str = DEFAULT_AGENCY
+) -> DataFrame:
+    """Subway days of a year beside one measure of an agency's ridership on the aligned day."""
+    return turnstile_vs_ridership_of(turnstile_daily(spark, data_dir), _rail(spark, data_dir, agency), year, measure)
+
+
 def turnstile_vs_ridership_2019(spark: SparkSession, data_dir: str) -> DataFrame:
     """2019 subway days beside the agency's baseline ridership of the aligned day."""
-    return turnstile_vs_ridership_of(turnstile_daily(spark, data_dir), _rail(spark, data_dir), 2019, "baseline")
+    return turnstile_vs_ridership(spark, data_dir, 2019, "baseline")
 
 
 def turnstile_vs_ridership_2020(spark: SparkSession, data_dir: str) -> DataFrame:
     """2020 subway days beside the agency's current ridership of the aligned day."""
-    return turnstile_vs_ridership_of(turnstile_daily(spark, data_dir), _rail(spark, data_dir), 2020, "current")
+    return turnstile_vs_ridership(spark, data_dir, 2020, "current")
 
 
 def ridership_change_vs_cases(spark: SparkSession, data_dir: str) -> DataFrame:

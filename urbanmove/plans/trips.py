@@ -90,9 +90,9 @@ def trips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips_daily_of(_durations(spark, data_dir))
 
 
-def trips_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """2020 daily trips beside the 2019 day of the same ISO week and weekday."""
-    return trips_year_over_year_of(trips_daily(spark, data_dir))
+def trips_year_over_year(spark: SparkSession, data_dir: str, year: int = 2020, base_year: int = 2019) -> DataFrame:
+    """Daily trips of a year beside the base year's day of the same ISO week and weekday."""
+    return trips_year_over_year_of(trips_daily_of(_durations(spark, data_dir, (base_year, year))), year, base_year)
 
 
 def trips_year_over_year_strict(spark: SparkSession, data_dir: str) -> DataFrame:

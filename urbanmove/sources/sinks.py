@@ -7,12 +7,14 @@ one partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def _field(name: str) -> Column:
     text = F.col(name).cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    text = F.when((F.typeof(F.col(name)) == "double") & text.contains("E"), F.coalesce(plain, text)).otherwise(text)
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.coalesce(F.when(text.rlike('[",\\n\\r]'), quoted).otherwise(text), F.lit(""))
 
@@ -20,7 +22,7 @@ def _field(name: str) -> Column:
 def render_row(*columns: str) -> Column:
     """One comma-joined text value of the given columns.
 
-    Numbers print as Spark casts them to text (``1081.0`` for doubles) and a
+    Numbers print as Spark casts them to text (``1081.0`` for doubles), but without exponents, and a
     field holding a comma, quote or line break is quoted, so the line re-reads
     as CSV. Nulls print as empty fields.
     """
@@ -49,3 +51,19 @@ def write_lines(df: DataFrame, path: str, order_by=None, mode: str = "overwrite"
     """Comma-joined lines (see :func:`render_lines`), sorted by ``order_by``."""
     out = df.orderBy(*order_by) if order_by else df
     render_lines(out).write.mode(mode).text(path)
+
+
+def numbered_lines(df: DataFrame, order_by: list[Column]) -> DataFrame:
+    """The rows as comma-joined lines with their number, from 1, in the order of ``order_by``.
+
+    Equal rows are counted first. Lines are then numbered within each value of
+    the first key, after the lines of all smaller values, so no task sorts the whole table.
+    """
+    keys = [key.alias(f"k{i}") for i, key in enumerate(order_by)]
+    lines = df.select(F.struct(*keys).alias("key"), render_row(*df.columns).alias("line")).groupBy("key", "line").count()
+    parts = lines.groupBy(F.col("key.k0").alias("part")).agg(F.sum("count").alias("size"))
+    before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
+    parts = parts.select("part", before.alias("before"))
+    last = F.col("before") + F.sum("count").over(Window.partitionBy("key.k0").orderBy("key", "line"))
+    placed = lines.join(parts, F.col("key.k0").eqNullSafe(F.col("part"))).withColumn("last", last)
+    return placed.select(F.explode(F.sequence(F.col("last") - F.col("count") + 1, "last")).alias("line_no"), "line")

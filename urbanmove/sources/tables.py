@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanmove.sources.schemas import TABLES
+from urbanmove.sources.workspace import path_exists
 
 
 class MissingColumnError(ValueError):
@@ -24,6 +25,13 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(data_dir, f"{name}.{fmt}")
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Path of a raw table: its Parquet file or folder if there is one, else its CSV file or folder."""
+    path = table_path(data_dir, name)
+    csv = table_path(data_dir, name, "csv")
+    return csv if not path_exists(spark, path) and path_exists(spark, csv) else path
+
+
 def check_columns(df: DataFrame, name: str, required) -> None:
     have = set(df.columns)
     missing = [c for c in required if c not in have]
@@ -31,15 +39,17 @@ def check_columns(df: DataFrame, name: str, required) -> None:
         raise MissingColumnError(f"table {name!r} lacks required column(s) {missing}; has {sorted(have)}")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, columns=None, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, columns=None, fmt: str | None = None) -> DataFrame:
     """Read one raw table with its declared columns cast to their declared types.
 
     ``columns`` narrows the read to the fields a job needs; by default all
-    declared columns are returned. Extra source columns are ignored.
+    declared columns are returned. Extra source columns are ignored. Without
+    ``fmt`` the table is read as Parquet if it is there, else as CSV.
     """
     schema = TABLES[name]
     wanted = list(columns) if columns is not None else [f.name for f in schema.fields]
-    path = table_path(data_dir, name, fmt)
+    path = table_path(data_dir, name, fmt) if fmt else find_table(spark, data_dir, name)
+    fmt = fmt or path.rsplit(".", 1)[1]
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
