@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanmove.llm import mixing, ngram_join, packing, repetition_quality, substring_dedup
+from urbanmove.llm import mixing, ngram_join, packing, repetition_quality, substring_dedup, token_store
 from urbanmove.sources.workspace import new_folder
 
 REPEAT_BYTES = 256
@@ -36,8 +36,10 @@ def cut_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: s
 
 
 def mix_to_weights(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in the proportions that the mixture asks for, each once at most."""
-    return mixing.mix_sources(documents, MIXED_SHARE).select("document.*")
+    """Documents in the proportions that the mixture asks for, each once at most; n_tokens counts their tokens."""
+    folder = new_folder(spark, "token-counts")
+    token_store.count_tokens(documents).write.parquet(folder)
+    return mixing.mix_sources(spark.read.parquet(folder), MIXED_SHARE).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

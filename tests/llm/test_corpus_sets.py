@@ -1,6 +1,7 @@
 """Operators on pairs and whole corpora, against brute force and conservation laws."""
 
 import math
+import os
 import re
 
 import numpy as np
@@ -11,6 +12,14 @@ import corpus_pipeline
 from urbanmove.llm import mixing, ngram_join, packing, url_filter, vector_neardup
 
 
+@pytest.fixture(scope="session")
+def true_counts(texts):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return {name: len(tokenizer.encode(text or "", add_special_tokens=False).ids) for name, text in texts.items()}
+
+
 def components(names, linked):
     labels = {name: name for name in names}
     for _ in names:
@@ -83,24 +92,25 @@ def test_budget_moves_to_siblings_first():
 
 
 @pytest.mark.parametrize(("share", "epochs"), [(0.4, 1), (1.0, 1), (1.5, 3)])
-def test_mixture_fills_its_budget_without_exceeding_it(documents, share, epochs):
+def test_mixture_fills_its_budget_without_exceeding_it(documents, true_counts, share, epochs):
     mixture = mixing.Mixture(mixing.BALANCED.levels, mixing.BALANCED.weights, epochs=epochs)
-    total = documents.agg(F.sum(mixing.token_count(F.col("text")))).first()[0]
+    total = sum(true_counts.values())
     rows = mixing.mix_sources(documents, share, mixture).select("document.doc_id", "mix.*").collect()
     assert len({(r.doc_id, r.epoch) for r in rows}) == len(rows)
+    assert all(r.n_tokens == true_counts[r.doc_id] for r in rows)
     assert 0.5 * share * total < sum(r.n_tokens for r in rows) <= share * total
     if share == 1.0:
         assert len(rows) == documents.count()
 
 
-def test_packing_places_every_token_once(documents, texts, no_documents):
+def test_packing_places_every_token_once(documents, true_counts, no_documents):
     costs = {64: 70, 256: 270, 1024: 1200}
     rows = packing.pack_documents(documents, costs).collect()
     tokens, sequences = {}, {}
     for row in rows:
         tokens[row.doc_id] = tokens.get(row.doc_id, 0) + row.n_tokens
         sequences.setdefault((row.sequence_id, row.sequence_length), []).append((row.start, row.n_tokens))
-    assert tokens == {name: -(-len((text or "").encode()) // 4) for name, text in texts.items()}
+    assert tokens == true_counts
     assert len({name for name, _ in sequences}) == len(sequences)
     for (_, length), parts in sequences.items():
         used = sum(n for _, n in parts)
@@ -109,6 +119,14 @@ def test_packing_places_every_token_once(documents, texts, no_documents):
     assert packing.pack_documents(no_documents, costs).count() == 0
 
 
+def test_token_counts_are_handed_on(spark, documents, true_counts):
+    stale = documents.withColumn("n_tokens", F.lit(1))
+    mixed = corpus_pipeline.mix_to_weights(spark, stale, "")
+    assert {r.doc_id: r.n_tokens for r in mixed.collect()}.items() <= true_counts.items()
+    packed = packing.pack_documents(documents.select("doc_id", F.lit(3).cast("long").alias("n_tokens")))
+    assert packed.where("n_tokens != 3").count() == 0
+
+
 def test_character_counts_follow_the_cut_texts(spark, documents):
     counted = documents.withColumn("n_chars", F.length("text").cast("long"))
     cut = corpus_pipeline.cut_repeated_passages(spark, counted, "")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanmove.llm.groups import map_groups
-from urbanmove.llm.mixing import token_count
+from urbanmove.llm.token_store import count_tokens
+from urbanmove.sources.workspace import new_folder
 
 COSTS = {1024: 1100, 2048: 2150, 4096: 4400, 8192: 9600}
 """Cost of a training sequence by its length: its tokens, a fixed part for each sequence and attention, which grows faster than the length."""
@@ -56,12 +57,16 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[np.nda
 def pack_documents(documents: DataFrame, costs: Mapping[int, float] = COSTS, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Place every token of every document in a training sequence.
 
-    `documents` has an integer doc_id and text. Documents longer than the longest sequence are cut into pieces that fill one each, and a last one. Returns a
+    `documents` has an integer doc_id and n_tokens, or text whose tokens are counted. Documents longer than the longest sequence are cut into pieces that fill one each, and a last one. Returns a
     row for each piece: doc_id, piece (from 0), n_tokens, sequence_id, sequence_length and start, the piece's place in the
     sequence. Null and empty texts have one piece without tokens. Repeated rows are packed as often as they occur.
     """
     longest = max(costs)
-    lengths = documents.select(F.col("doc_id").cast("long").alias("doc_id"), token_count(F.col("text")).alias("tokens"))
+    if "n_tokens" not in documents.columns:
+        folder = new_folder(documents.sparkSession, "token-counts")
+        count_tokens(documents.select("doc_id", "text")).select("doc_id", "n_tokens").write.parquet(folder)
+        documents = documents.sparkSession.read.parquet(folder)
+    lengths = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("n_tokens").alias("tokens"))
     pieces = lengths.select("doc_id", "tokens", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.lit(0), F.ceil(F.col("tokens") / longest) - 1))).alias("piece"))
     pieces = pieces.select("doc_id", "piece", F.least(F.lit(longest), F.col("tokens") - F.col("piece") * longest).alias("n_tokens"))
     total = lengths.agg(F.sum(F.greatest(F.lit(1), F.ceil(F.col("tokens") / longest)))).first()[0] or 0
@@ -77,4 +82,4 @@ def pack_documents(documents: DataFrame, costs: Mapping[int, float] = COSTS, sha
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, packed into training sequences."""
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from urbanmove.llm.text import pieces, text_runs
 from urbanmove.sources.workspace import new_folder
@@ -128,6 +129,32 @@ def shared_tokenizer(path: str) -> PieceTokenizer:
     return PieceTokenizer(path)
 
 
+def default_tokenizer() -> str:
+    """The tokenizer file that is used where none is named."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def count_tokens(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """The documents with n_tokens, the tokens of each text without an end mark; 0 for null. An n_tokens column that was there is replaced.
+
+    Every read of the result tokenises the texts again, so write it if it is read more than once.
+    """
+    path = tokenizer or default_tokenizer()
+    documents = documents.drop("n_tokens")
+
+    def count(batches) -> Iterator[pa.RecordBatch]:
+        from urbanmove.llm import token_store  # the module of the worker process, which outlives the task
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
+        encoder = token_store.shared_tokenizer(path)
+        for batch in batches:
+            for rows in text_runs(batch, 8 << 20):
+                found = encoder.encode([text or "" for text in rows.column("text").to_pylist()])
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array([len(ids) for ids in found], pa.int64())], [*rows.schema.names, "n_tokens"])
+
+    return documents.mapInArrow(count, T.StructType([*documents.schema, T.StructField("n_tokens", T.LongType())]))
+
+
 def code_lengths(counts: np.ndarray, limit: int = MAX_CODE_BITS) -> np.ndarray:
     """Code lengths of at most `limit` bits with the fewest bits in total, by merging packages; 0 for ids that never occur."""
     used = np.flatnonzero(counts)
@@ -314,5 +341,5 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None =
     """Write all documents to a token store, read it back and describe each document's ids."""
     path = new_folder(spark, "token-store")
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    write_token_store(documents, path, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    write_token_store(documents, path, tokenizer or default_tokenizer())
     return read_token_store(spark, path).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
