@@ -98,7 +98,10 @@ def test_mixture_fills_its_budget_without_exceeding_it(documents, true_counts, s
     rows = mixing.mix_sources(documents, share, mixture).select("document.doc_id", "mix.*").collect()
     assert len({(r.doc_id, r.epoch) for r in rows}) == len(rows)
     assert all(r.n_tokens == true_counts[r.doc_id] for r in rows)
-    assert 0.5 * share * total < sum(r.n_tokens for r in rows) <= share * total
+    used, taken = sum(r.n_tokens for r in rows), {(r.doc_id, r.epoch) for r in rows}
+    assert used <= share * total
+    smallest = min((n for name, n in true_counts.items() for epoch in range(epochs) if n and (name, epoch) not in taken), default=math.inf)
+    assert share * total - used < smallest  # nothing that was left out would have fitted
     if share == 1.0:
         assert len(rows) == documents.count()
 
