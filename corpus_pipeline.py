@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from urbanmove.llm import mixing, ngram_join, packing, repetition_quality, substring_dedup, token_store
 from urbanmove.sources.workspace import new_folder
 
-REPEAT_BYTES = 256
-"""Passages of this length that occur twice are cut out; fifty words are rarely shorter."""
+REPEAT_BYTES = 200
+"""Passages of this length that occur twice are cut out, so that none of more than fifty words stays: in prose, the shortest take some 230 bytes."""
 MIXED_SHARE = 0.9
 """Share of the tokens that the mixture keeps."""
 
@@ -38,7 +38,7 @@ def cut_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: s
 def mix_to_weights(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents in the proportions that the mixture asks for, each once at most; n_tokens counts their tokens."""
     folder = new_folder(spark, "token-counts")
-    token_store.count_tokens(documents).write.parquet(folder)
+    token_store.count_tokens(documents, lean=True).write.parquet(folder)
     return mixing.mix_sources(spark.read.parquet(folder), MIXED_SHARE).select("document.*")
 
 

@@ -138,6 +138,16 @@ def test_character_counts_follow_the_cut_texts(spark, documents):
     assert cut.agg(F.sum("n_chars")).first()[0] < counted.agg(F.sum("n_chars")).first()[0]
 
 
+def test_shared_passages_of_51_short_words_are_cut(spark):
+    passage = " ".join(f"{'abcdefghij'[i % 10]}{i:02}{'x' * (i % 2)}" for i in range(51))  # made-up words of three or four letters
+    assert 200 < len(passage) < 256
+    texts = [f"The first text. {passage} It ends.", f"Another one! {passage}", "Nothing shared."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, rows, "").collect()}
+    assert not any(passage[5:-5] in text for text in left.values())
+    assert left[2] == texts[2]
+
+
 def test_pipeline_runs_through(spark, documents, no_documents, tmp_path):
     for name, table in (("some", documents), ("none", no_documents)):
         table.write.parquet(str(tmp_path / name / "documents.parquet"))

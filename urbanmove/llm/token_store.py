@@ -134,10 +134,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def count_tokens(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def count_tokens(documents: DataFrame, tokenizer: str | None = None, lean: bool = False) -> DataFrame:
     """The documents with n_tokens, the tokens of each text without an end mark; 0 for null. An n_tokens column that was there is replaced.
 
-    Every read of the result tokenises the texts again, so write it if it is read more than once.
+    Every read of the result tokenises the texts again, so write it if it is read more than once. With `lean`, tasks work on less text at
+    once and forget the pieces they have met, which takes longer but leaves the worker processes' memory to later work.
     """
     path = tokenizer or default_tokenizer()
     documents = documents.drop("n_tokens")
@@ -148,9 +149,11 @@ def count_tokens(documents: DataFrame, tokenizer: str | None = None) -> DataFram
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
         encoder = token_store.shared_tokenizer(path)
         for batch in batches:
-            for rows in text_runs(batch, 8 << 20):
+            for rows in text_runs(batch, (2 if lean else 8) << 20):
                 found = encoder.encode([text or "" for text in rows.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array([len(ids) for ids in found], pa.int64())], [*rows.schema.names, "n_tokens"])
+        if lean:
+            encoder._forget()
 
     return documents.mapInArrow(count, T.StructType([*documents.schema, T.StructField("n_tokens", T.LongType())]))
 
