@@ -68,6 +68,17 @@ def test_similar_vectors_match_all_pairs(spark):
     assert got == {i: (sum(i in pair for pair in linked), want[i]) for i in want} | {i: (0, i) for i, *_ in odd}
 
 
+def test_hard_neighbours_are_found_in_as_many_cells_as_it_takes():
+    random = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
+    some = unit(random.normal(size=(2000, 32)))
+    index = vector_neardup.fit_multi_index(some, 32, 0.3)
+    across = random.normal(size=some.shape)
+    across = unit(across - (across * some).sum(1)[:, None] * some)
+    one, other = (index.nearest_cells(x) for x in (some, 0.3 * some + math.sqrt(1 - 0.3**2) * across))
+    assert ((one == other[:, :1]).any(1) | (other == one[:, :1]).any(1)).mean() > 0.97
+
+
 def test_no_usable_vectors(spark):
     rows = spark.createDataFrame([(1, None, 1)], "vec_id long, embedding array<float>, label int")
     assert [tuple(r) for r in vector_neardup.similar_vectors(rows).collect()] == [(1, 0, 1, True)]

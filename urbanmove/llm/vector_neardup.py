@@ -24,6 +24,8 @@ SAMPLE = 16_384
 ROWS_PER_CELL = 100
 MAX_CODES = 512
 RECALL = 0.99
+SUMS_AT_ONCE = 1 << 24
+"""Bound on the distances to cells that are sorted at once."""
 BLOCK_ROWS = 1024
 """Large cells are compared block by block, each pair of blocks in a task of its own."""
 
@@ -51,7 +53,11 @@ class MultiIndex:
         first, second = (x.ravel() for x in np.indices((len(self.codes[0]), len(self.codes[1]))))
         able = (first + 1) * (second + 1) <= count
         first, second = first[able], second[able]
-        nearest = np.argsort(distances[0][:, first] + distances[1][:, second], axis=1, kind="stable")[:, :count]
+        nearest = np.empty((len(vectors), count), np.int64)
+        step = max(1, SUMS_AT_ONCE // len(first))
+        for low in range(0, len(vectors), step):
+            some = slice(low, low + step)
+            nearest[some] = np.argsort(distances[0][some][:, first] + distances[1][some][:, second], axis=1, kind="stable")[:, :count]
         rows = np.arange(len(vectors))[:, None]
         return orders[0][rows, first[nearest]] * len(self.codes[1]) + orders[1][rows, second[nearest]]
 
@@ -80,10 +86,18 @@ def fit_multi_index(sample: np.ndarray, n_codes: int, similarity: float, recall:
     turned -= (turned * some).sum(1)[:, None] * some
     turned /= np.maximum(np.linalg.norm(turned, axis=1), 1e-12)[:, None]
     turned = similarity * some + np.sqrt(1 - similarity**2) * turned
-    reach = min(256, len(books[0]) * len(books[1]))
-    ways = [index.nearest_cells(x, reach) for x in (some, turned)]
-    ranks = [np.where((a == b[:, :1]).any(1), (a == b[:, :1]).argmax(1), reach) for a, b in (ways, ways[::-1])]
-    return MultiIndex(index.codes, int(min(reach, np.quantile(np.minimum(*ranks), recall, method="higher") + 1)))
+    n_cells = len(books[0]) * len(books[1])
+    reach = min(256, n_cells)
+    homes = [index.nearest_cells(x, 1) for x in (some, turned)]
+    while True:
+        ranks = []
+        for vectors, home in zip((some, turned), homes[::-1]):
+            parts = [index.nearest_cells(vectors[i : i + 100], reach) == home[i : i + 100] for i in range(0, len(vectors), 100)]
+            ranks.append(np.concatenate([np.where(met.any(1), met.argmax(1), reach) for met in parts]))
+        visits = int(np.quantile(np.minimum(*ranks), recall, method="higher")) + 1
+        if visits <= reach or reach == n_cells:
+            return MultiIndex(index.codes, min(visits, n_cells))
+        reach = min(2 * reach, n_cells)
 
 
 def joined_groups(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
