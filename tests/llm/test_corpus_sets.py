@@ -79,6 +79,13 @@ def test_hard_neighbours_are_found_in_as_many_cells_as_it_takes():
     assert ((one == other[:, :1]).any(1) | (other == one[:, :1]).any(1)).mean() > 0.97
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    vectors = [[1.0, 2.0, 3.0]] * 3 + [[1.0, 2.0]] * 2 + [[2.0, 4.1], [-2.0, 1.0], [5.0], [7.0], [1.0, 2.0, 3.0, 0.0]]
+    rows = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_neardup.similar_vectors(rows).collect()}
+    assert got == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6), 7: (1, 7), 8: (1, 7), 9: (0, 9)}
+
+
 def test_no_usable_vectors(spark):
     rows = spark.createDataFrame([(1, None, 1)], "vec_id long, embedding array<float>, label int")
     assert [tuple(r) for r in vector_neardup.similar_vectors(rows).collect()] == [(1, 0, 1, True)]

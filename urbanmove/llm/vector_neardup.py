@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,38 +146,39 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.93) -> DataFrame:
 
     `vectors` has an integer vec_id, embedding and label. Returns vec_id, n_links, component_id (smallest vec_id reachable by
     links) and kept (first of its component). Vectors without a label, null, zero or with null or non-finite components
-    link with nothing, and so do vectors of another length than most. Equal vectors are indexed once and count as often as they occur.
+    link with nothing, and vectors of different lengths don't link with each other. Equal vectors are indexed once and count as often as they occur.
     """
     spark = vectors.sparkSession
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
     fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     usable = rows.where(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & fine)
     classes = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    lengths = usable.groupBy(F.size("embedding").alias("length")).count().collect()  # a row for each length
     alone = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
-    if lengths is None:
+    if not lengths:
         return alone
-    width, total = lengths
-    classes = classes.where(F.size("embedding") == width)
-    sampled = usable.where(F.size("embedding") == width).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()
-    sample = sampled.column("embedding").combine_chunks().flatten().to_numpy().reshape(-1, width)
-    sample = sample / np.abs(sample).max(1)[:, None]
-    n_codes = int(np.clip(np.sqrt(total / ROWS_PER_CELL), 2, MAX_CODES))
-    index = fit_multi_index(sample / np.linalg.norm(sample, axis=1)[:, None], n_codes, similarity)
+    indexes = {}
+    for width, total in lengths:
+        sampled = usable.where(F.size("embedding") == width).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()
+        sample = sampled.column("embedding").combine_chunks().flatten().to_numpy().reshape(-1, width)
+        sample = sample / np.abs(sample).max(1)[:, None]
+        n_codes = int(np.clip(np.sqrt(total / ROWS_PER_CELL), 2, MAX_CODES))
+        indexes[width] = fit_multi_index(sample / np.linalg.norm(sample, axis=1)[:, None], n_codes, similarity)
 
     def place(batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        of_one_length = ((width, batch.filter(pc.equal(pc.list_value_length(batch.column("embedding")), width))) for batch in batches for width in indexes)
+        for width, batch in of_one_length:
             if not len(batch):
                 continue
-            found = batch.column("embedding").flatten().to_numpy().reshape(len(batch), -1)
+            found = batch.column("embedding").flatten().to_numpy().reshape(len(batch), width)
             found = found / np.abs(found).max(1)[:, None]  # first, so that squares neither overflow nor vanish
             found = found / np.linalg.norm(found, axis=1)[:, None]
-            cells = index.nearest_cells(found).astype(np.int32)
+            cells = indexes[width].nearest_cells(found).astype(np.int32)
             columns = [batch.column("first_id").cast(pa.int64()), batch.column("copies"), batch.column("label_key"), pa.array([x.tobytes() for x in found], pa.binary()), pa.array(cells[:, 0]), pa.array(list(cells), pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays(columns, ["first_id", "copies", "label_key", "vector", "home", "visits"])
 
     folder = new_folder(spark, "vector-cells")
-    keyed = classes.select("first_id", "copies", F.xxhash64("label").alias("label_key"), "embedding")
+    keyed = classes.select("first_id", "copies", F.xxhash64("label", F.size("embedding")).alias("label_key"), "embedding")
     keyed.mapInArrow(place, "first_id long, copies long, label_key long, vector binary, home int, visits array<int>").write.parquet(folder)
     points = spark.read.parquet(folder)
 
