@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbanmove.llm.suffixes import sort_suffixes
 from urbanmove.llm.text import SPACE, byte_table, identities, per_text, spans, text_chunks
 
 MIN_REPEAT_WORDS = 8
@@ -32,9 +33,8 @@ MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
 def longest_repeats(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """Length of the longest passage that starts at each word and occurs again in the same document.
 
-    `words` are word identities, `firsts` the index of each document's first word and the end. Suffixes are sorted by
-    prefix doubling: groups of suffixes that agree in h words are split by the ranks h words further on. The ranks of
-    every step are kept, so the common prefix of neighbours is found by halving steps.
+    `words` are word identities, `firsts` the index of each document's first word and the end. The ranks of every
+    step of the suffix sort are kept, so the common prefix of neighbours is found by halving steps.
     """
     n, documents = len(words), len(firsts) - 1
     size = n + documents
@@ -45,30 +45,7 @@ def longest_repeats(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     symbols[place] = owner * width + words
     symbols[firsts[1:] + np.arange(documents)] = documents * width + np.arange(documents)
 
-    order = np.argsort(symbols, kind="stable")
-    rank = np.empty(size, np.int64)
-    new = np.r_[True, np.diff(symbols[order]) != 0]
-    rank[order] = np.flatnonzero(new)[np.cumsum(new) - 1]
-    steps, step = [rank.astype(np.int32)], 1
-    while True:
-        shared = np.r_[~new, False]
-        active = order[shared[:-1] | shared[1:]]  # the suffixes whose group has others
-        if not len(active):
-            break
-        key = rank[active] * (size + 1) + rank[active + step]
-        by_key = np.argsort(key, kind="stable")
-        order, key = active[by_key], key[by_key]
-        group = rank[order]
-        new = np.r_[True, np.diff(key) != 0]
-        group_start = np.flatnonzero(np.r_[True, np.diff(group) != 0])
-        within = np.arange(len(order)) - np.repeat(group_start, np.diff(np.r_[group_start, len(order)]))
-        rank = rank.copy()
-        rank[order] = (group + within)[np.flatnonzero(new)[np.cumsum(new) - 1]]
-        steps.append(rank.astype(np.int32))
-        step *= 2
-    suffixes = np.empty(size, np.int64)
-    suffixes[rank] = np.arange(size)
-
+    suffixes, steps = sort_suffixes(symbols)
     left, right = suffixes[:-1], suffixes[1:]
     again = np.flatnonzero(steps[0][left] == steps[0][right])
     left, right = left[again], right[again]
