@@ -46,9 +46,29 @@ def test_repetitive_documents_go_with_all_columns_kept(documents, no_documents):
     assert repetition_quality.keep_varied_documents(no_documents).count() == 0
 
 
-@pytest.mark.parametrize("max_contexts", [20_000, 2])
-def test_repeated_strings_are_cut_to_the_byte(documents, texts, max_contexts, monkeypatch):
+def test_verdicts_follow_the_rules(spark, documents, texts):
+    measures = repetition_quality.repetition_measures(documents)
+    for row in repetition_quality.judge_repetition(measures).collect():
+        words = (texts[row.doc_id] or "").split()
+        assert row.n_symbols == sum((texts[row.doc_id] or "").count(c) for c in "#*$%&|<>")
+        assert row.base_failed == (len(words) < 50 or 100 * row.n_repeat_words > 50 * len(words))
+        assert row.kept == (not row.base_failed and row.n_covered_words <= 0.2 * len(words) and row.longest_repeat <= 100)
+
+
+def test_a_long_passage_that_comes_twice_is_rejected(spark):
+    other = [f"w{i}" for i in range(2000)]
+    passage = [f"p{i}" for i in range(101)]
+    texts = [[*passage[:size], *other, *passage[:size]] for size in (100, 101)]
+    documents = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    judged = repetition_quality.judge_repetition(repetition_quality.repetition_measures(documents))
+    assert {r.doc_id: (r.base_failed, r.kept) for r in judged.collect()} == {0: (False, True), 1: (False, False)}
+
+
+@pytest.mark.parametrize(("max_contexts", "piece"), [(20_000, None), (2, None), (20_000, 90), (2, 500)])
+def test_repeated_strings_are_cut_to_the_byte(documents, texts, max_contexts, piece, monkeypatch):
     length = 60
+    if piece:
+        monkeypatch.setattr(substring_dedup, "PIECE_BYTES", piece)
     monkeypatch.setattr(substring_dedup.repeated_spans, "__defaults__", (max_contexts,))
     raw = {name: (text or "").encode() for name, text in texts.items()}
     seen = Counter(text[i : i + length] for text in raw.values() for i in range(len(text) - length + 1))

@@ -27,6 +27,8 @@ from urbanmove.llm.text import RollingHash, mix, text_chunks
 from urbanmove.sources.workspace import new_folder
 
 ANCHOR_BYTES = 24
+PIECE_BYTES = 256 << 10
+"""Bytes whose strings are hashed at once; longer texts are worked on in pieces that share all but one byte of a string."""
 MAX_CONTEXTS = 20_000
 """Contexts of an anchor that one task compares; the strings of a more frequent anchor are counted by Spark one by one."""
 
@@ -59,17 +61,20 @@ def _samples(texts: DataFrame, length: int) -> DataFrame:
     """Per run of strings with one anchor: hashes of the anchor and of the whole context, the text and the run's place."""
 
     def sample(batches) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_chunks(batches):
-            hashes = RollingHash(data)
-            owner, first, last, anchor = anchors(hashes, offsets, length)
-            columns = [
-                mix(hashes.ranges(anchor, anchor + ANCHOR_BYTES)).view(np.int64),
-                mix(hashes.ranges(first, last + length) + (last - first).astype(np.uint64)).view(np.int64),
-                rows.column("row").to_numpy()[owner],
-                (first - offsets[owner]).astype(np.int32),
-                (last - offsets[owner]).astype(np.int32),
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["anchor", "context", "row", "first", "last"])
+        for rows, whole, borders in text_chunks(batches, "text", PIECE_BYTES):
+            for low in range(0, len(whole), PIECE_BYTES):  # more than once only for a single long text
+                data = whole[low : low + PIECE_BYTES + length - 1]
+                offsets = borders if len(rows) > 1 else np.array([0, len(data)])
+                hashes = RollingHash(data)
+                owner, first, last, anchor = anchors(hashes, offsets, length)
+                columns = [
+                    mix(hashes.ranges(anchor, anchor + ANCHOR_BYTES)).view(np.int64),
+                    mix(hashes.ranges(first, last + length) + (last - first).astype(np.uint64)).view(np.int64),
+                    rows.column("row").to_numpy()[owner],
+                    (first - offsets[owner] + low).astype(np.int32),
+                    (last - offsets[owner] + low).astype(np.int32),
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["anchor", "context", "row", "first", "last"])
 
     return texts.mapInArrow(sample, "anchor long, context long, row long, first int, last int")
 
@@ -193,6 +198,6 @@ def remove_repeated(documents: DataFrame, length: int, text_column: str = "text"
 
 
 def cut_documents(spark: SparkSession, data_dir: str, length: int = 400) -> DataFrame:
-    """What is left of every document once repeated strings of 400 bytes are cut out."""
+    """What is left of every document once repeated strings of 400 bytes are cut out, with its size before, what went and a hash of the rest."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return remove_repeated(documents, length).select("document.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept_sha256")
+    return remove_repeated(documents, length).select("document.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept_sha256", "cut.text")
