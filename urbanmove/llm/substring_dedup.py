@@ -38,7 +38,8 @@ def anchors(hashes: RollingHash, offsets: np.ndarray, length: int) -> tuple[np.n
     grams = mix(hashes.windows(ANCHOR_BYTES)) >> np.uint64(32)
     reach = length - ANCHOR_BYTES + 1
     starts = len(grams) - reach + 1
-    if starts <= 0:
+    sizes = np.maximum(np.diff(offsets) - length + 1, 0)  # string starts in each text
+    if not sizes.any():
         return (np.zeros(0, np.int64),) * 4
     order = (grams << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)  # the leftmost of equal hashes comes first
     padded = np.full(-(-len(order) // reach) * reach, np.uint64(0xFFFFFFFFFFFFFFFF))
@@ -48,7 +49,6 @@ def anchors(hashes: RollingHash, offsets: np.ndarray, length: int) -> tuple[np.n
     after = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
     anchor = (np.minimum(after[:starts], before[reach - 1 : reach - 1 + starts]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
-    sizes = np.maximum(np.diff(offsets) - length + 1, 0)  # string starts in each text
     owner = np.repeat(np.arange(len(sizes)), sizes)
     start = np.arange(len(owner)) + np.repeat(offsets[:-1] - (np.cumsum(sizes) - sizes), sizes)
     anchor = anchor[start]
