@@ -103,7 +103,7 @@ def test_reports_resume_after_a_stop(spark, sf0001):
     assert partial.count() == 5
     done = reports.run_reports_into(spark, sf0001, root)
     again = reports.run_reports_into(spark, sf0001, root)
-    names = [n for n, _, _ in reports.report_steps(spark, sf0001)]
+    names = [step.name for step in reports.report_steps()]
     assert sorted(r.result for r in done.collect()) == sorted(names)
     assert sorted(collect(done)) == sorted(collect(again))
     from urbanmove.plans import subway, trips

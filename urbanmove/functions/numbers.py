@@ -36,13 +36,19 @@ def is_missing_marker(c) -> Column:
     return c.isNull() | c.isin(*MISSING_MARKERS)
 
 
-def parse_count(c) -> Column:
+def parse_count(c, source: str | None = None) -> Column:
     """Measure text to a whole number; null for markers and for unreadable text.
 
     ``try_cast`` keeps a value that does not fit in 64 bits from failing the job.
+    With ``source`` (say, table and column), the reading is strict: text that is
+    neither a number nor a marker stops the job with an error that names both.
     """
     c = as_column(c)
-    return F.when(is_whole_number(c), c.try_cast("long"))
+    number = F.when(is_whole_number(c), c.try_cast("long"))
+    if source is None:
+        return number
+    failure = F.raise_error(F.concat(F.lit(f"unreadable count in {source}: '"), c, F.lit("'")))
+    return F.when(~is_missing_marker(c), F.coalesce(number, failure.cast("long")))
 
 
 def safe_ratio(num, den) -> Column:

@@ -7,7 +7,10 @@ key sends one partial row per task across the network, not its raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanmove.functions import round2
@@ -56,6 +59,12 @@ DISJOINT_DURATION_BANDS = [
 ]
 
 
+def parse_bands(text: str) -> list[tuple[str, int, int | None]]:
+    """Bands written as ``0-300,300-600,600-``, labelled ``range_1`` and so on; the last may be open."""
+    edges = [band.partition("-")[::2] for band in text.split(",")]
+    return [(f"range_{i}", int(low), int(high) if high.strip() else None) for i, (low, high) in enumerate(edges, 1)]
+
+
 def band_predicate(value, low, high, closed_low: bool):
     v = F.col(value)
     cond = (v >= low) if closed_low else (v > low)
@@ -85,6 +94,31 @@ def band_counts(df: DataFrame, keys, value: str, bands, total_name: str = "day_t
     )
 
 
+def many_band_counts(df: DataFrame, keys, value: str, bands, total_name: str = "day_trips") -> DataFrame:
+    """:func:`band_counts` for very many bands.
+
+    Values are counted once between neighbouring band borders. A running sum
+    over these counts tells how many values lie up to each border, and a band's
+    count is the difference of two such sums.
+    """
+    # Counting downwards from above makes a band closed at its high end, as Bucketizer closes the low end.
+    edges = [(math.nextafter(low, -math.inf) if i == 0 else low, math.inf if high is None else high) for i, (_, low, high) in enumerate(bands)]
+    borders = sorted({-float(x) for edge in edges for x in edge if x != math.inf})
+    place = {-x: i + 1.0 for i, x in enumerate(borders)} | {math.inf: 0.0}
+    bucketizer = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol="__down", outputCol="__place", handleInvalid="keep")
+    rows = df.select(*keys, (-F.col(value).cast("double")).alias("__down"))
+    placed = bucketizer.transform(rows.where("__down is not null")).unionByName(rows.where("__down is null").withColumn("__place", F.lit(len(borders) + 1.0)))
+    counts = placed.groupBy(*keys, "__place").agg(F.count(F.lit(1)).alias("__n"))
+    totals = counts.groupBy(*keys).agg(F.sum("__n").alias(total_name))
+    ends = [(label, place[float(edge[side])], sign) for (label, *_), edge in zip(bands, edges) for side, sign in ((0, 1), (1, -1))]
+    ends = F.array(*[F.struct(F.lit(label).alias("band"), F.lit(at).alias("__place"), F.lit(sign).alias("__sign")) for label, at, sign in ends])
+    asked = totals.select(*keys, total_name, F.inline(ends))
+    before = F.sum("__n").over(Window.partitionBy(*keys).orderBy("__place").rangeBetween(Window.unboundedPreceding, -1))
+    both = counts.unionByName(asked, allowMissingColumns=True).withColumn("__before", F.coalesce(before, F.lit(0)))
+    found = both.where("band is not null").groupBy(*keys, "band").agg(F.sum(F.col("__sign") * F.col("__before")).alias("trips"), F.first(total_name).alias(total_name))
+    return found.where("trips > 0").select(*keys, "band", "trips", total_name, round2(F.col("trips") / F.col(total_name)).alias("share"))
+
+
 def pearson(x: str, y: str, min_rows: int = 3):
     """Pearson correlation as an aggregate column, null when it is undefined.
 

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from urbanmove.sources.workspace import checkpoint_root
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys) -> "F.Column":
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
@@ -37,6 +39,38 @@ def running_total(df: DataFrame, order_by: str, values: dict[str, str], partitio
     return joined.select("__l.*", *[F.col(f"__r.{out}") for out in values.values()])
 
 
+def prefix_sums(series: DataFrame, order_by: str, values: dict[str, str], next_name: str | None = None) -> DataFrame:
+    """Running totals over a series with one row per order value, too long for one task.
+
+    The series is cut into ranges of its order. Each range has its own running
+    totals, which are raised by the totals of the ranges before it; only these
+    (one row per range) meet in one task. ``next_name`` adds the next order value.
+    """
+    checkpoint_root(series.sparkSession)
+    # The ranges are stored, as their borders may differ when they are computed again.
+    ranges = series.repartitionByRange(order_by).withColumn("__range", F.spark_partition_id()).checkpoint()
+    by_range, inside = Window.orderBy("__range"), Window.partitionBy("__range").orderBy(order_by)
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy("__range").agg(*[F.sum(v).alias(f"__{v}") for v in values], F.min(order_by).alias("__first"))
+    totals = totals.select(
+        F.col("__range").alias("__of"), *[F.sum(f"__{v}").over(earlier).alias(f"__{v}") for v in values], F.lead("__first").over(by_range).alias("__next")
+    )
+    own = {out: F.sum(v).over(inside) for v, out in values.items()}
+    following = {next_name: F.lead(order_by).over(inside)} if next_name else {}
+    placed = ranges.select("*", *[c.alias(f"__own_{out}") for out, c in {**own, **following}.items()]).join(totals, F.col("__range") == F.col("__of"))
+    added = {out: F.coalesce(F.col(f"__own_{out}") + F.col(f"__{v}"), f"__own_{out}", f"__{v}").alias(out) for v, out in values.items()}
+    if next_name:
+        added[next_name] = F.coalesce(f"__own_{next_name}", "__next").alias(next_name)
+    return placed.select(*series.columns, *added.values())
+
+
+def long_running_total(df: DataFrame, order_by: str, values: dict[str, str]) -> DataFrame:
+    """:func:`running_total` without partitions, for so many order values that no task may hold them all."""
+    per_key = df.groupBy(order_by).agg(*[F.sum(v).alias(v) for v in values])
+    totals = prefix_sums(per_key, order_by, values).select(F.col(order_by).alias("__order"), *values.values())
+    return df.join(totals, F.col(order_by).eqNullSafe(F.col("__order"))).drop("__order")
+
+
 def trailing_mean(
     df: DataFrame,
     date_col: str,

@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 
 from urbanmove.functions import (
     is_missing_marker,
-    is_whole_number,
     parse_count,
     parse_iso_date,
     try_parse_iso_date,
@@ -28,6 +27,7 @@ from urbanmove.functions import (
     try_parse_trip_time,
 )
 from urbanmove.sources import storage, tables
+from urbanmove.sources.csv import read_csv_mixed
 from urbanmove.sources.schemas import BIKE_TRIPS
 from urbanmove.sources.workspace import checkpoint_root, delivery_folder, job_folder, path_exists
 
@@ -52,7 +52,8 @@ TRIP_QUARANTINE = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
-WRITERS_PER_FILE = 4
+ROWS_PER_WRITER = 2_000_000
+"""Rows of a monthly file that one task writes; larger files are dealt to more tasks."""
 FILE_PATTERN = r"(\d{4})(\d{2})"
 
 
@@ -155,16 +156,21 @@ def load_trip_files_into(spark: SparkSession, raw: DataFrame, root: str) -> Data
     checkpoint_root(spark)
     log_path, table_path, quarantine_path = f"{root}/_loaded_files", f"{root}/trips", f"{root}/quarantine"
     loaded = storage.read_log(spark, log_path, LOADED_FILES)
-    files = raw.select("source_file").distinct().withColumn("file_month", file_month("source_file"))
+    files = raw.groupBy("source_file").count().withColumn("file_month", file_month("source_file"))
     pending = files.join(loaded.select("source_file"), "source_file", "left_anti")
     # File names are metadata: one row per delivered file.
-    pending_files = [(r.source_file, r.file_month) for r in pending.collect()]
+    found = pending.collect()
+    pending_files = [(r.source_file, r.file_month) for r in found]
     if pending_files:
         batch = raw.filter(F.col("source_file").isin(*[name for name, _ in pending_files]))
         # Distinct rows with their checks, computed once for both outputs and dealt out so that
-        # a file's rows are written by a few tasks.
-        spread = F.pmod(F.xxhash64("starttime", "bikeid"), F.lit(WRITERS_PER_FILE))
-        checked = _trip_checks(batch.distinct()).withColumn("__reason", _trip_reason()).repartition("source_file", spread).checkpoint()
+        # a file's rows are written by as many tasks as its size asks for.
+        writers = {r.source_file: -(-r["count"] // ROWS_PER_WRITER) for r in found}
+        several = {name: n for name, n in writers.items() if n > 1}
+        own = F.create_map(*[F.lit(x) for pair in several.items() for x in pair])[F.col("source_file")] if several else F.lit(1)
+        spread = F.pmod(F.xxhash64("starttime", "bikeid"), F.coalesce(own, F.lit(1)))
+        checked = _trip_checks(batch.distinct()).withColumn("__reason", _trip_reason())
+        checked = checked.repartition(sum(writers.values()), "source_file", spread).checkpoint()
         unit = ["file_month", "source_file"]
         storage.replace_partitions(_typed_trips(checked.filter(F.col("__reason").isNull())), table_path, unit)
         quarantine = checked.filter(F.col("__reason").isNotNull()).select(
@@ -178,6 +184,17 @@ def load_trip_files_into(spark: SparkSession, raw: DataFrame, root: str) -> Data
     return spark.read.schema(LOADED_TRIPS).parquet(table_path).select(*[f.name for f in LOADED_TRIPS.fields])
 
 
+def load_mixed_trips_into(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Load monthly CSV files of any column order and header spelling into the trip table under ``root``.
+
+    Broken lines go to ``broken_lines`` there, with their file; rows that the load rejects to its quarantine.
+    """
+    rows, broken = read_csv_mixed(spark, folder, BIKE_TRIPS.fieldNames())
+    broken.write.mode("overwrite").parquet(f"{root}/broken_lines")
+    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in BIKE_TRIPS.fields])
+    return load_trip_files_into(spark, typed, root)
+
+
 def _raw_trips(spark, data_dir):
     return tables.bike_trips(spark, data_dir)
 
@@ -223,7 +240,8 @@ LOADED_TURNSTILE = T.StructType(
 
 
 def _readable(c: str) -> "F.Column":
-    return is_missing_marker(c) | is_whole_number(c)
+    """A marker or a whole number; one beyond 64 bits can't be stored and isn't readable."""
+    return is_missing_marker(c) | parse_count(c).isNotNull()
 
 
 def loaded_turnstile_of(raw: DataFrame) -> DataFrame:

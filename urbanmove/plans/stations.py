@@ -140,6 +140,38 @@ def station_dimension_of(trips: DataFrame) -> DataFrame:
     )
 
 
+def station_morning_stock_of(trips: DataFrame) -> DataFrame:
+    """Bikes and free docks that each station needs at midnight to get through each day.
+
+    Arrivals less departures are summed per moment and added up over the day;
+    the lowest and highest balance tell what must be there in the morning.
+    """
+    events = trips.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("start_station_id").alias("station_id"), F.col("starttime").alias("at"), F.lit(-1).alias("change")),
+                F.struct(F.col("end_station_id").alias("station_id"), F.col("stoptime").alias("at"), F.lit(1).alias("change")),
+            )
+        )
+    )
+    moments = events.filter("station_id is not null").groupBy("station_id", F.to_date("at").alias("date"), "at").agg(F.sum("change").alias("change"))
+    balance = F.sum("change").over(Window.partitionBy("station_id", "date").orderBy("at"))
+    days = moments.withColumn("balance", balance).groupBy("station_id", "date").agg(F.min(F.struct("balance", "at")).alias("low"), F.max("balance").alias("high"))
+    zero = F.lit(0).cast("long")
+    return days.select(
+        "station_id",
+        "date",
+        F.greatest(-F.col("low.balance"), zero).alias("bikes_needed"),
+        F.greatest("high", zero).alias("docks_needed"),
+        F.when(F.col("low.balance") < 0, F.col("low.at")).alias("lowest_at"),
+    )
+
+
+def station_morning_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes and free docks each station needs at midnight so that nobody finds it empty or full that day."""
+    return station_morning_stock_of(loaded_trips(spark, data_dir))
+
+
 def _trip_order(prefix: str = "") -> list:
     return [
         F.col(f"{prefix}starttime").asc(),

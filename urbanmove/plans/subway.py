@@ -23,21 +23,21 @@ BOROUGHS = ["Bx", "Bk", "M", "Q", "SI"]
 DEFAULT_AGENCY = "New York City MTA Rail"
 
 
-def turnstile_by_borough_of(turnstile: DataFrame) -> DataFrame:
+def turnstile_by_borough_of(turnstile: DataFrame, strict: bool = False) -> DataFrame:
     """Entries and exits per (date, borough), each measure summed over its valid rows.
 
     A measure is valid when its text is a whole number; markers ('', 'NULL',
     null) and unreadable text are missing for that measure only. Rows without
     a borough ('', 'NULL', null) are dropped; other borough text is kept as
     written, so 'bk', 'M ' and 'XX' form their own groups. A (date, borough)
-    needs at least one valid value of each measure.
+    needs at least one valid value of each measure. ``strict`` stops the job
+    at unreadable text instead.
     """
     b = F.col("borough")
     clean = turnstile.filter(b.isNotNull() & ~b.isin("", "NULL")).select(
         parse_iso_date("date").alias("date"),
         b.alias("borough"),
-        parse_count("entries").alias("entries"),
-        parse_count("exits").alias("exits"),
+        *[parse_count(m, f"turnstile_counts.{m}" if strict else None).alias(m) for m in ("entries", "exits")],
     )
     return sum_measures(clean, ["date", "borough"], ["entries", "exits"])
 

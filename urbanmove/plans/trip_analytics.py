@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from urbanmove.functions import day_type, haversine_km, month_key
 from urbanmove.operators.joins import reuse_once
-from urbanmove.operators.windows import trailing_mean
+from urbanmove.operators.windows import prefix_sums, trailing_mean
 from urbanmove.plans.ingest import loaded_trips
 
 # Rider age bands by age in years: (label, lowest age, highest age); the last is open.
@@ -231,6 +231,71 @@ def peak_trips_daily_of(trips: DataFrame) -> DataFrame:
     return peaks.select("date", (-F.col("top.below")).alias("peak_trips"), F.col("top.at").alias("peak_at")).filter("peak_trips > 0")
 
 
+def fleet_time_by_demand_of(trips: DataFrame) -> DataFrame:
+    """How long each year at least n trips were under way at once, for every n up to the year's peak.
+
+    Starts and stops are summed per moment, and a running sum over all moments
+    gives the trips under way until the next one. Year borders are moments too,
+    so no stretch of time belongs to two years.
+    """
+    ends = F.array(F.struct(F.col("starttime").alias("at"), F.lit(1).alias("change")), F.struct(F.col("stoptime").alias("at"), F.lit(-1).alias("change")))
+    moments = trips.filter(F.col("stoptime") > F.col("starttime")).select(F.inline(ends)).groupBy("at").agg(F.sum("change").alias("change"))
+    moments = reuse_once(moments)
+    years = moments.agg(F.min(F.year("at")).alias("first"), F.max(F.year("at")).alias("last"))
+    borders = years.select(F.explode(F.sequence(F.col("first"), F.col("last") + 1)).alias("year")).select(
+        F.make_date("year", F.lit(1), F.lit(1)).cast("timestamp_ntz").alias("at"), F.lit(0).cast("long").alias("change")
+    )
+    series = moments.unionByName(borders).groupBy("at").agg(F.sum("change").alias("change"))
+    levels = prefix_sums(series, "at", {"change": "level"}, next_name="until").filter("level > 0")
+    times = levels.groupBy(F.year("at").alias("year"), "level").agg(F.sum(F.timestamp_diff("MILLISECOND", F.col("at"), F.col("until"))).alias("time"))
+    rising = Window.partitionBy("year").orderBy("level")
+    at_least = F.sum("time").over(Window.partitionBy("year").orderBy(F.desc("level")))
+    below = F.coalesce(F.lag("level").over(rising), F.lit(0))
+    steps = times.select("year", "level", at_least.alias("milliseconds"), below.alias("below"))
+    return steps.select("year", F.explode(F.sequence(F.col("below") + 1, F.col("level"))).alias("trips_under_way"), "milliseconds")
+
+
+TOGETHER_MS = 60_000
+"""Largest difference between the starts, and between the stops, of trips ridden together."""
+
+
+def rides_together_daily_of(trips: DataFrame) -> DataFrame:
+    """Trips per day that were ridden side by side with another bike, between the same stations.
+
+    Starts and stops are cut into minutes. Different bikes in one cell (same
+    stations, start minute and stop minute) always rode together, however many
+    they are. Only trips of a cell with a single bike are compared one by one with
+    those of the eight cells around it, so crowds are never paired with each other.
+    """
+    since = lambda c: F.timestamp_diff("MILLISECOND", F.lit("2000-01-01").cast("timestamp_ntz"), F.col(c))
+    way = ["start_station_id", "end_station_id"]
+    rides = trips.dropna(subset=way).groupBy(*way, "bikeid", "starttime", "stoptime").agg(F.count(F.lit(1)).alias("n"))
+    rides = rides.withColumns({"start": since("starttime"), "stop": since("stoptime")})
+    rides = reuse_once(rides.withColumns({"start_cell": F.floor(F.col("start") / TOGETHER_MS), "stop_cell": F.floor(F.col("stop") / TOGETHER_MS)}))
+    cell = [*way, "start_cell", "stop_cell"]
+    bikes = rides.groupBy(*cell).agg((F.min("bikeid") != F.max("bikeid")).alias("crowd"))
+    marked = rides.join(bikes, cell)
+    around = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1) if i or j])
+    alone = marked.where("not crowd").select("*", F.inline(around)).withColumns({"start_cell": F.col("start_cell") + F.col("i"), "stop_cell": F.col("stop_cell") + F.col("j")})
+    others = rides.select(*cell, F.col("bikeid").alias("other"), F.col("start").alias("other_start"), F.col("stop").alias("other_stop"))
+    near = (F.col("other") != F.col("bikeid")) & (F.abs(F.col("other_start") - F.col("start")) <= TOGETHER_MS) & (F.abs(F.col("other_stop") - F.col("stop")) <= TOGETHER_MS)
+    ride = [*way, "bikeid", "starttime", "stoptime"]
+    found = alone.join(others, cell).where(near).select(*ride).distinct().withColumn("met", F.lit(True))
+    together = F.when(F.col("crowd") | F.col("met"), F.col("n")).otherwise(0)
+    daily = marked.join(found, ride, "left").groupBy(F.to_date("starttime").alias("date")).agg(F.sum("n").alias("trips"), F.sum(together).alias("together"))
+    return daily.withColumn("share", F.col("together") / F.col("trips"))
+
+
+def fleet_time_by_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each year at least n bikes were in use at once, to weigh a larger fleet against hours of shortage."""
+    return fleet_time_by_demand_of(loaded_trips(spark, data_dir))
+
+
+def rides_together_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that people rode side by side, per day, and their share of the day's trips."""
+    return rides_together_daily_of(loaded_trips(spark, data_dir))
+
+
 def peak_trips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most bike-share trips under way at the same moment of each day, to size the fleet."""
     return peak_trips_daily_of(loaded_trips(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanmove.functions import day_of, in_year, round2
-from urbanmove.operators.aggregates import CODED_DURATION_BANDS, DISJOINT_DURATION_BANDS, band_counts
+from urbanmove.operators.aggregates import CODED_DURATION_BANDS, DISJOINT_DURATION_BANDS, band_counts, many_band_counts
 from urbanmove.operators.joins import align_by_iso_weekday, reuse_once
 from urbanmove.plans.cases import case_series
 from urbanmove.sources import tables
@@ -22,6 +22,10 @@ DEFAULT_TRIP_YEARS = (2019, 2020)
 SEASON_MONTHS = range(3, 12)
 
 
+FEW_BANDS = 20
+"""Up to this many bands, one condition each is cheaper than counting between their borders."""
+
+
 def monthly_file_names(year: int) -> list[str]:
     """Names of a year's nine monthly trip files, March to November."""
     return [f"tripdata_{int(year):04d}{m:02d}.csv" for m in SEASON_MONTHS]
@@ -65,7 +69,8 @@ def trips_year_over_year_of(daily: DataFrame, year: int = 2020, base_year: int =
 
 def trip_duration_bands_of(durations: DataFrame, bands=CODED_DURATION_BANDS) -> DataFrame:
     """Trips per day and duration band, with the day's total and the band's share."""
-    return band_counts(durations, ["date"], "duration", bands, total_name="day_trips")
+    count = band_counts if len(bands) <= FEW_BANDS else many_band_counts
+    return count(durations, ["date"], "duration", bands, total_name="day_trips")
 
 
 def trips_vs_cases_of(daily: DataFrame, series: DataFrame, year: int = 2020) -> DataFrame:

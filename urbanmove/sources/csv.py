@@ -6,12 +6,17 @@
   whose header names are unreliable; the header line and any repeated header
   lines are dropped.
 * :func:`read_csv_many` - several files with their own headers as one table.
+* :func:`read_csv_mixed` - files whose headers differ, with broken lines set aside.
 
 All of them are distributed scans; no file is parsed on the driver.
 """
 
 from __future__ import annotations
 
+import csv
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +61,62 @@ def read_csv_many(spark: SparkSession, paths, columns=None) -> DataFrame:
     return drop_header_rows(df, df.columns[0], df.columns[0])
 
 
+BROKEN_LINE = "_broken_line"
+
+
+def plain_name(name: str) -> str:
+    """A header name without case, spaces and underscores."""
+    return re.sub(r"[\s_]", "", name).lower()
+
+
+def read_csv_mixed(spark: SparkSession, folder: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Files whose headers order and spell the columns differently, as one table of text, and their broken lines.
+
+    Files with the same header are read together; a header that lacks one of
+    ``columns`` is an error. Fields keep their text, line breaks included; empty
+    ones are null. A line with fewer fields than its header is broken: it is left
+    out of the table and returned with its file and the number of fields that are filled.
+    """
+    headers: dict[str, list[str]] = {}
+    for path, line in first_lines(spark, folder):
+        headers.setdefault(line, []).append(path)
+    read, broken = [], []
+    for line, paths in headers.items():
+        fields = next(csv.reader([line]), [])
+        names = {plain_name(name): f"c{i}" for i, name in enumerate(fields)}
+        missing = [c for c in columns if plain_name(c) not in names]
+        if missing:
+            raise MissingColumnError(f"{paths[0]}: header lacks {missing}")
+        schema = ", ".join([*(f"c{i} string" for i in range(len(fields))), f"{BROKEN_LINE} string"])
+        # Without pruning, a line's fields are counted whatever columns are asked for.
+        reader = spark.read.schema(schema).option("columnPruning", False)
+        df = reader.csv(paths, header=True, escape='"', multiLine=True, mode="PERMISSIVE", columnNameOfCorruptRecord=BROKEN_LINE)
+        filled = sum(F.col(f"c{i}").isNotNull().cast("int") for i in range(len(fields)))
+        read.append(df.select(*[F.col(names[plain_name(c)]).alias(c) for c in columns], BROKEN_LINE, filled.alias("__filled"), F.col("_metadata.file_path").alias("__file")))
+    if not read:
+        text = ", ".join(f"`{c}` string" for c in columns)
+        return spark.createDataFrame([], text), spark.createDataFrame([], "file string, line string, filled int")
+    rows = reduce(DataFrame.unionByName, read)
+    return rows.where(F.col(BROKEN_LINE).isNull()).select(*columns), rows.where(F.col(BROKEN_LINE).isNotNull()).select(F.col("__file").alias("file"), F.col(BROKEN_LINE).alias("line"), F.col("__filled").alias("filled"))
+
+
+def first_lines(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """Path and first line of every file below a folder; empty and hidden files are left out."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, found = fs.listFiles(root, True), []
+    while files.hasNext():
+        path = files.next().getPath()
+        if not path.getName().startswith(("_", ".")):
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
+            line = reader.readLine()
+            reader.close()
+            if line:
+                found.append((path.toString(), line))
+    return sorted(found)
+
+
 def drop_header_rows(df: DataFrame, column: str, header_text: str) -> DataFrame:
     """Drop rows whose ``column`` repeats the header text, in plain or quoted form.
 

@@ -7,7 +7,7 @@ one partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -53,6 +53,14 @@ def write_lines(df: DataFrame, path: str, order_by=None, mode: str = "overwrite"
     render_lines(out).write.mode(mode).text(path)
 
 
+def read_lines(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    """Rows that :func:`write_lines` wrote, their fields typed by position from ``layout`` (``date date, trips long``).
+
+    Empty fields are null. A line that doesn't fit the layout stops the job.
+    """
+    return spark.read.schema(layout).csv(path, escape='"', multiLine=True, mode="FAILFAST")
+
+
 def numbered_lines(df: DataFrame, order_by: list[Column]) -> DataFrame:
     """The rows as comma-joined lines with their number, from 1, in the order of ``order_by``.
 
