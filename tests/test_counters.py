@@ -39,3 +39,12 @@ def test_anomalies_flag_spikes_and_stuck_days(spark):
     stuck = [r for r in out if r.kind == "stuck_zero"]
     assert [(r.reading_start, r.counts) for r in spikes] == [(dt.datetime(2019, 3, 19, 12, 0), 400)]
     assert len(stuck) == 13 * 4 and {r.reading_start.date() for r in stuck} == {dt.date(2019, 3, 13)}
+
+
+def test_a_spike_among_ten_readings_is_flagged(spark):
+    # Made-up readings: one slot with ten of them, one far too high, and zeros in a quiet night.
+    week = lambda i: dt.datetime(2019, 3, 4, 12) + dt.timedelta(weeks=i)
+    rows = [(i, "7", week(i), 300 if i == 6 else 20 + i % 3, 0) for i in range(10)]
+    rows += [(100 + i, "7", dt.datetime(2019, 3, 5, 0) + dt.timedelta(minutes=15 * i), 0, 0) for i in range(20)]
+    out = counters.counter_anomalies_of(readings_frame(spark, rows)).collect()
+    assert [(r.id, r.kind, r.expected) for r in out] == [(6, "spike", 21.0)]

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from urbanmove.functions import day_type, month_key
 from urbanmove.operators.joins import align_by_iso_weekday, reuse_once
 from urbanmove.operators.windows import running_total
-from urbanmove.plans.ingest import bike_readings, loaded_cases
+from urbanmove.plans.ingest import bike_readings, bike_readings_of, loaded_cases
+from urbanmove.sources import tables
 
 # Counters report every 15 minutes: 96 intervals per day.
 INTERVALS_PER_DAY = 96
@@ -122,73 +123,47 @@ def bicycle_daily_vs_cases_of(readings: DataFrame, cases: DataFrame) -> DataFram
     return citywide_daily_counts_of(readings).join(c, "date", "inner").select("date", "count", "new_cases", "cumulative_cases")
 
 
-# A reading is a spike when it exceeds the site's usual level for that hour
-# and day type by this many standard deviations, and by at least SPIKE_FLOOR.
-SPIKE_SIGMAS = 6.0
+# A reading is a spike when it exceeds the site's usual level for that hour and
+# day type by this many deviations, and by at least SPIKE_FLOOR.
+SPIKE_DEVIATIONS = 6.0
 SPIKE_FLOOR = 20
-# A day is stuck at zero when all of its daytime readings (from STUCK_FIRST_HOUR
-# to STUCK_LAST_HOUR) are zero, at least STUCK_MIN_READINGS of them, although
-# the site usually counts at least STUCK_USUAL_MIN bicycles per daytime reading.
-STUCK_FIRST_HOUR, STUCK_LAST_HOUR = 7, 19
-STUCK_MIN_READINGS = 24
-STUCK_USUAL_MIN = 1.0
+# Median distance from the median, times this, equals a normal distribution's standard deviation.
+DEVIATION_SCALE = 1.4826
+# Zeros in a row within a day are stuck when this many bicycles would have been usual meanwhile.
+STUCK_EXPECTED = 25.0
 
 
 def counter_anomalies_of(readings: DataFrame) -> DataFrame:
-    """Readings that look broken: spikes far above the usual level, and stuck-at-zero days.
-
-    The usual level of a reading is the mean and standard deviation of its
-    site's counts for the same hour of day and day type. A stuck day needs all
-    its daytime readings to be zero while the site's daytime mean is clearly
-    positive; every daytime reading of such a day is flagged. One row per
-    flagged reading: id, site, reading_start, counts, kind ('spike' or
-    'stuck_zero') and expected (the usual mean for that slot).
-
-    The readings are read twice: once into a small table of count sums per
-    (site, day, hour), from which the slot levels and the stuck days are
-    derived, and once to flag each reading against them.
+    """Readings that look broken: spikes far above the usual level, and counters stuck at zero.
+
+    The usual level of a reading is the median of its site's counts for the same
+    hour of day and day type, and the deviation is the median distance from it:
+    a spike moves neither, however few readings there are. Zeros in a row are
+    stuck if many bicycles were to be expected in that time, so a quiet night is
+    not. One row per flagged reading: id, site, reading_start, counts, kind
+    ('spike' or 'stuck_zero') and expected (the usual level).
+
+    Levels are taken from the number of readings per count, a table that does
+    not grow with the years; readings in a row are compared within a site's day.
     """
     r = _counted(readings).select(
-        "id",
-        "site",
-        "reading_start",
-        "counts",
-        day_type(F.col("reading_start")).alias("day_type"),
-        F.hour("reading_start").alias("hour"),
-        _reading_day(readings).alias("date"),
-    )
-    hours = reuse_once(
-        r.groupBy("site", "date", "day_type", "hour").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("counts").alias("s"),
-            F.sum(F.col("counts").cast("double") * F.col("counts")).alias("ss"),
-            F.max("counts").alias("top"),
-        )
-    )
-    slot = hours.groupBy("site", "day_type", "hour").agg(
-        F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss")
-    )
-    mean = F.col("s") / F.col("n")
-    spread = F.sqrt(F.greatest(F.col("ss") / F.col("n") - mean * mean, F.lit(0.0)))
-    usual = slot.select("site", "day_type", "hour", mean.alias("expected"), spread.alias("spread"))
-    daytime_hours = hours.filter(F.col("hour").between(STUCK_FIRST_HOUR, STUCK_LAST_HOUR))
-    site_daytime = daytime_hours.groupBy("site").agg((F.sum("s") / F.sum("n")).alias("site_mean"))
-    stuck_days = (
-        daytime_hours.groupBy("site", "date")
-        .agg(F.sum("n").alias("n"), F.max("top").alias("top"))
-        .filter((F.col("n") >= STUCK_MIN_READINGS) & (F.col("top") == 0))
-        .join(site_daytime.filter(F.col("site_mean") >= STUCK_USUAL_MIN), "site", "left_semi")
-        .select("site", "date", F.lit(True).alias("stuck"))
-    )
-    scored = r.join(usual, ["site", "day_type", "hour"], "inner").join(stuck_days, ["site", "date"], "left")
-    spike = (F.col("counts") > F.col("expected") + F.lit(SPIKE_SIGMAS) * F.col("spread")) & (
-        F.col("counts") - F.col("expected") >= SPIKE_FLOOR
-    )
-    stuck = F.coalesce(F.col("stuck"), F.lit(False)) & F.col("hour").between(STUCK_FIRST_HOUR, STUCK_LAST_HOUR)
-    kind = F.when(spike, F.lit("spike")).when(stuck, F.lit("stuck_zero"))
-    return scored.withColumn("kind", kind).filter(F.col("kind").isNotNull()).select(
-        "id", "site", "reading_start", "counts", "kind", "expected"
+        "id", "site", "reading_start", "counts", day_type(F.col("reading_start")).alias("day_type"), F.hour("reading_start").alias("hour"), _reading_day(readings).alias("date")
     )
+    slot = ["site", "day_type", "hour"]
+    seen = reuse_once(r.groupBy(*slot, "counts").agg(F.count(F.lit(1)).alias("n")))
+    middle = seen.groupBy(*slot).agg(F.percentile("counts", F.lit(0.5), F.col("n")).alias("expected"))
+    distance = F.percentile(F.abs(F.col("counts") - F.col("expected")), F.lit(0.5), F.col("n")) * DEVIATION_SCALE
+    usual = seen.join(middle, slot).groupBy(*slot, "expected").agg(distance.alias("deviation"))
+
+    day = Window.partitionBy("site", "date")
+    counted_before = F.sum(F.when(F.col("counts") != 0, 1).otherwise(0)).over(day.orderBy("reading_start", "id"))
+    scored = r.join(usual, slot).withColumn("run", counted_before)
+    in_run = F.sum(F.when(F.col("counts") == 0, F.col("expected"))).over(Window.partitionBy("site", "date", "run"))
+    above = F.col("counts") - F.col("expected")
+    spike = (above > SPIKE_DEVIATIONS * F.col("deviation")) & (above >= SPIKE_FLOOR)
+    stuck = (F.col("counts") == 0) & (in_run >= STUCK_EXPECTED)
+    flagged = scored.withColumn("kind", F.when(spike, F.lit("spike")).when(stuck, F.lit("stuck_zero")))
+    return flagged.filter(F.col("kind").isNotNull()).select("id", "site", "reading_start", "counts", "kind", "expected")
 
 
 def site_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,3 +200,7 @@ def counter_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counter readings flagged as spikes or stuck-at-zero days."""
     return counter_anomalies_of(bike_readings(spark, data_dir))
 
+
+def counter_feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broken-looking readings of the counters that send every interval."""
+    return counter_anomalies_of(bike_readings_of(tables.read_table(spark, data_dir, "counter_feed")))

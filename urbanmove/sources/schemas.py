@@ -94,3 +94,5 @@ TABLES: dict[str, T.StructType] = {
     "bike_counts": BIKE_COUNTS,
     "bike_trips": BIKE_TRIPS,
 }
+OTHER_NETWORKS = {"counter_feed": BIKE_COUNTS, "west_trips": BIKE_TRIPS}
+"""Further counters and a second bike-share network, delivered in the same forms; no report reads them."""

@@ -35,7 +35,9 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def append_log(spark: SparkSession, path: str, rows: list[tuple], schema: T.StructType) -> None:
     """Append commit rows (a handful of small values) to a commit log."""
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+    values = F.array(*[F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows])
+    # Built from literals, the rows need no Python worker.
+    spark.range(1, numPartitions=1).select(F.inline(values)).write.mode("append").parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by) -> None:

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanmove.sources.schemas import TABLES
+from urbanmove.sources.schemas import OTHER_NETWORKS, TABLES
 from urbanmove.sources.workspace import path_exists
 
 
@@ -46,7 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns=None, fmt:
     declared columns are returned. Extra source columns are ignored. Without
     ``fmt`` the table is read as Parquet if it is there, else as CSV.
     """
-    schema = TABLES[name]
+    schema = (TABLES | OTHER_NETWORKS)[name]
     wanted = list(columns) if columns is not None else [f.name for f in schema.fields]
     path = table_path(data_dir, name, fmt) if fmt else find_table(spark, data_dir, name)
     fmt = fmt or path.rsplit(".", 1)[1]
