@@ -91,6 +91,18 @@ def test_no_usable_vectors(spark):
     assert [tuple(r) for r in vector_neardup.similar_vectors(rows).collect()] == [(1, 0, 1, True)]
 
 
+def test_unlisted_urls_of_one_suffix_get_different_verdicts(spark):
+    # Made-up URLs: listed ones are blocked where they are long and full of digits, whatever their suffix.
+    bad = [f"http://{i}{i * 7919}{i * 104729}x.spam.{tld}/{i * 31}/{i}?a={i}&b={i}" for i in range(40) for tld in ("one", "two")]
+    good = [f"http://{'abcdefgh'[i % 8]}news.fine.{tld}/about" for i in range(40) for tld in ("one", "two")]
+    new = ["http://99173554321x.other.one/88/7?a=1&b=2", "http://bnews.else.one/about"]
+    pages = spark.createDataFrame([*enumerate([*bad, *good, *new])], "page_id long, url string")
+    rules = {f"{host}.{tld}/": verdict for host, verdict in (("spam", "block"), ("fine", "allow")) for tld in ("one", "two")}
+    rows = {r.page_id: r for r in url_filter.judge_urls(pages, rules).collect()}
+    assert [(rows[160 + i].rule, rows[160 + i].verdict) for i in range(2)] == [(None, "block"), (None, "allow")]
+    assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
 def test_url_rules_and_learned_verdicts(spark):
     urls = [f"http://{'a' * (9 if i % 2 else 2)}.{'bad' if i % 2 else 'good'}/{i}" for i in range(60)] + ["HTTP://X.Good/en?a=1#b", "http://xgood/", "http://good", None, "", "no scheme"]
     pages = spark.createDataFrame([(i, url, "old") for i, url in enumerate(urls)], "page_id long, url string, host string")

@@ -11,10 +11,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbanmove.sources.workspace import new_folder
+
 MAX_TRAINING_URLS = 20_000
 """Bound on the labelled URLs that the trees are trained on, drawn by a hash of the URL."""
 
-FEATURES = ("url_length", "depth", "digit_ratio", "entropy", "n_parameters", "n_labels", "longest_label", "suffix_urls", "suffix_blocked")
+MIN_BLOCK_CHANCE = 0.7
+"""URLs without a rule are blocked from this chance on; where the trees are unsure, the page stays."""
+
+FEATURES = ("url_length", "depth", "digit_ratio", "entropy", "n_parameters", "n_labels", "longest_label", "suffix_size", "suffix_length")
 
 LIST_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 """Verdicts of the maintained list, by host and path."""
@@ -60,29 +65,37 @@ def with_lexical_features(urls: DataFrame) -> DataFrame:
     })
 
 
+def labelled_features(urls: DataFrame, rules: dict[str, str], labels: dict[str, int]) -> DataFrame:
+    """Each URL's row, host, path, rule, label by its rule (`listed`, null without one) and features."""
+    names = [c for c in urls.columns if c not in {"host", "path", "rule", "verdict", "chance"}]
+    rows = urls.select(F.struct(*names).alias("row"), "url").withColumns({"host": url_part(F.col("url"), 1), "path": url_part(F.col("url"), 2)})
+    rows = rows.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
+    rows = with_lexical_features(rows.withColumn("listed", F.coalesce(*[F.when(F.col("rule") == rule, labels[v]) for rule, v in rules.items()]).cast("double")))
+    suffixes = rows.groupBy("suffix").agg(F.round(F.log10(F.count("*").cast("double"))).alias("suffix_size"))
+    return rows.join(suffixes, "suffix").withColumn("suffix_length", F.length("suffix").cast("double"))
+
+
 def judge_urls(urls: DataFrame, rules: dict[str, str], labels: dict[str, int] = {"allow": 0, "block": 1}) -> DataFrame:
     """Add host, path, rule, verdict and chance (of a block) to every row of `urls`, which has a column url; old columns of these names give way.
 
     The rules label the URLs they fit, and trees trained on a bounded sample of those judge the rest. Suffix statistics are
-    the number of URLs with the same last host label and the smoothed blocked share of those with a rule. If the
+    the order of magnitude of URLs with the same last host label, and its length. They say nothing about the suffix's labels: rules
+    often name a whole suffix, and its other URLs would only repeat their verdict. If the
     rules fit URLs of one verdict only, or none, there is nothing to learn and the rest is allowed. Null URLs have an
     empty host and path and are judged like any other.
     """
-    names = [c for c in urls.columns if c not in {"host", "path", "rule", "verdict", "chance"}]
-    rows = urls.select(F.struct(*names).alias("row"), "url").withColumns({"host": url_part(F.col("url"), 1), "path": url_part(F.col("url"), 2)})
-    rows = rows.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    rows = with_lexical_features(rows.withColumn("listed", F.coalesce(*[F.when(F.col("rule") == rule, labels[v]) for rule, v in rules.items()]).cast("double")))
-    suffixes = rows.groupBy("suffix").agg(F.log1p(F.count("*")).alias("suffix_urls"), ((F.coalesce(F.sum("listed"), F.lit(0.0)) + 10) / (F.count("listed") + 20)).alias("suffix_blocked"))
-    rows = rows.join(suffixes, "suffix")
+    rows = labelled_features(urls, rules, labels)
     listed = rows.where("listed is not null").select("url", "listed", *FEATURES)
-    examples = listed.orderBy(F.xxhash64("url"), "url").limit(MAX_TRAINING_URLS)
+    folder = new_folder(urls.sparkSession, "labelled-urls")
+    listed.orderBy(F.xxhash64("url"), "url").limit(MAX_TRAINING_URLS).write.parquet(folder)
+    examples = urls.sparkSession.read.parquet(folder)  # training passes over them many times
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    if listed.agg(F.count_distinct("listed")).first()[0] < 2:
+    if examples.agg(F.count_distinct("listed")).first()[0] < 2:
         judged = rows.withColumn("chance", F.lit(0.0))
     else:
         model = GBTClassifier(labelCol="listed", maxIter=10, maxDepth=4, seed=5).fit(assembler.transform(examples).select("features", "listed"))
         judged = model.transform(assembler.transform(rows)).withColumn("chance", vector_to_array("probability")[1])
-    verdict = F.coalesce(*[F.when(F.col("rule") == rule, v) for rule, v in rules.items()], F.when(F.col("chance") > 0.5, "block").otherwise("allow"))
+    verdict = F.coalesce(*[F.when(F.col("rule") == rule, v) for rule, v in rules.items()], F.when(F.col("chance") >= MIN_BLOCK_CHANCE, "block").otherwise("allow"))
     return judged.select("row.*", "host", "path", "rule", verdict.alias("verdict"), "chance")
 
 
