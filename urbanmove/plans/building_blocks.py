@@ -59,15 +59,22 @@ LONG_TRIP_SECONDS = 1200
 # The running case totals in SQL over a view, ordered by the parsed date
 # rather than by the date text.
 CUMULATIVE_CASES_SQL = """
+WITH days AS (
+  SELECT to_date(date_of_interest, 'MM/dd/yyyy') AS day, sum(case_count) AS city, sum(bx_case_count) AS bx, sum(bk_case_count) AS bk,
+         sum(mn_case_count) AS mn, sum(qn_case_count) AS qn, sum(si_case_count) AS si
+  FROM case_counts GROUP BY day
+), totals AS (
+  SELECT day, sum(city) OVER w AS city, sum(bx) OVER w AS bx, sum(bk) OVER w AS bk, sum(mn) OVER w AS mn, sum(qn) OVER w AS qn, sum(si) OVER w AS si
+  FROM days WINDOW w AS (ORDER BY day)
+)
 SELECT date_of_interest,
-       case_count, sum(case_count) OVER w AS cumulative_total,
-       bx_case_count, sum(bx_case_count) OVER w AS bx_cumulative_total,
-       bk_case_count, sum(bk_case_count) OVER w AS bk_cumulative_total,
-       mn_case_count, sum(mn_case_count) OVER w AS mn_cumulative_total,
-       qn_case_count, sum(qn_case_count) OVER w AS qn_cumulative_total,
-       si_case_count, sum(si_case_count) OVER w AS si_cumulative_total
-FROM case_counts
-WINDOW w AS (ORDER BY to_date(date_of_interest, 'MM/dd/yyyy') RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+       case_count, city AS cumulative_total,
+       bx_case_count, bx AS bx_cumulative_total,
+       bk_case_count, bk AS bk_cumulative_total,
+       mn_case_count, mn AS mn_cumulative_total,
+       qn_case_count, qn AS qn_cumulative_total,
+       si_case_count, si AS si_cumulative_total
+FROM case_counts JOIN totals ON to_date(date_of_interest, 'MM/dd/yyyy') <=> day
 """
 
 # Printf pattern of a cumulative case line: date, then the six (new, total) pairs.
@@ -77,9 +84,7 @@ CASE_LINE_PATTERN = "%s," + ",".join(["%d,%d"] * 6)
 def sql_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running case totals computed by SQL over a temporary view of the case table.
 
-    The global window here sorts every case row in one task, which suits a
-    one-row-per-day table; :func:`urbanmove.plans.cases.cumulative_cases`
-    is the form that scales to large inputs.
+    Rows are summed per day first, so the window over all days never meets single rows.
     """
     return tables.sql_over_view(spark, tables.case_counts(spark, data_dir), "case_counts", CUMULATIVE_CASES_SQL)
 
@@ -222,23 +227,27 @@ def with_total_rows_turnstile(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_total_rows(subway.turnstile_by_borough(spark, data_dir), ["date"], "borough", ["entries", "exits"])
 
 
+def _all_trips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.trips_daily_of(trips.all_trip_durations(spark, data_dir))
+
+
 def share_of_total_long_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: trips, trips above 20 minutes and their share of all the day's trips."""
     return share_of_total(
-        trips.trip_durations(spark, data_dir), ["date"], F.col("duration") > LONG_TRIP_SECONDS, "trips", "long_share"
+        trips.all_trip_durations(spark, data_dir), ["date"], F.col("duration") > LONG_TRIP_SECONDS, "trips", "long_share"
     )
 
 
 def running_total_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trips with their running total over the days."""
-    return running_total(trips.trips_daily(spark, data_dir), "date", {"trips": "cumulative_trips"}).select(
+    return running_total(_all_trips_daily(spark, data_dir), "date", {"trips": "cumulative_trips"}).select(
         "date", "trips", "cumulative_trips"
     )
 
 
 def sort_by_period_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trips in date order."""
-    return sort_by_period(trips.trips_daily(spark, data_dir), "date")
+    return sort_by_period(_all_trips_daily(spark, data_dir), "date")
 
 
 def sort_by_keys_turnstile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +315,7 @@ def round2_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_row_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trip statistics rendered as comma-joined text lines."""
-    return trips.trips_daily(spark, data_dir).select(sinks.render_row("date", "trips", "avg_duration").alias("value"))
+    return _all_trips_daily(spark, data_dir).select(sinks.render_row("date", "trips", "avg_duration").alias("value"))
 
 
 def band_counts_trips(spark: SparkSession, data_dir: str) -> DataFrame:

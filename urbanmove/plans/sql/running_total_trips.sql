@@ -1,3 +1,3 @@
 -- Daily trips and their running total.
-WITH t AS (SELECT CAST(substr(starttime, 1, 10) AS DATE) AS date, tripduration AS duration FROM bike_trips WHERE source_file IN ('tripdata_201903.csv', 'tripdata_201904.csv', 'tripdata_201905.csv', 'tripdata_201906.csv', 'tripdata_201907.csv', 'tripdata_201908.csv', 'tripdata_201909.csv', 'tripdata_201910.csv', 'tripdata_201911.csv', 'tripdata_202003.csv', 'tripdata_202004.csv', 'tripdata_202005.csv', 'tripdata_202006.csv', 'tripdata_202007.csv', 'tripdata_202008.csv', 'tripdata_202009.csv', 'tripdata_202010.csv', 'tripdata_202011.csv')), d AS (SELECT date, count(*) AS trips, printf('%.2f', sum(duration)::DOUBLE / count(*))::DOUBLE AS avg_duration FROM t GROUP BY date)
+WITH t AS (SELECT CAST(substr(starttime, 1, 10) AS DATE) AS date, tripduration AS duration FROM bike_trips), d AS (SELECT date, count(*) AS trips, printf('%.2f', sum(duration)::DOUBLE / count(*))::DOUBLE AS avg_duration FROM t GROUP BY date)
 SELECT date, trips, CAST(sum(trips) OVER (ORDER BY date) AS BIGINT) AS cumulative_trips FROM d

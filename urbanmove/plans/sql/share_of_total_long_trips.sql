@@ -1,4 +1,4 @@
 -- Per day: trips, trips above 20 minutes and their share.
-WITH t AS (SELECT CAST(substr(starttime, 1, 10) AS DATE) AS date, tripduration AS duration FROM bike_trips WHERE source_file IN ('tripdata_201903.csv', 'tripdata_201904.csv', 'tripdata_201905.csv', 'tripdata_201906.csv', 'tripdata_201907.csv', 'tripdata_201908.csv', 'tripdata_201909.csv', 'tripdata_201910.csv', 'tripdata_201911.csv', 'tripdata_202003.csv', 'tripdata_202004.csv', 'tripdata_202005.csv', 'tripdata_202006.csv', 'tripdata_202007.csv', 'tripdata_202008.csv', 'tripdata_202009.csv', 'tripdata_202010.csv', 'tripdata_202011.csv'))
+WITH t AS (SELECT CAST(substr(starttime, 1, 10) AS DATE) AS date, tripduration AS duration FROM bike_trips)
 SELECT date, count(*) AS trips, count_if(duration > 1200) AS matching,
 printf('%.2f', count_if(duration > 1200)::DOUBLE / count(*))::DOUBLE AS long_share FROM t GROUP BY date

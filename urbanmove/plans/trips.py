@@ -90,6 +90,11 @@ def trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _durations(spark, data_dir)
 
 
+def all_trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start date and duration of every trip row, whatever file delivered it."""
+    return tables.bike_trips(spark, data_dir, ["tripduration", "starttime"]).select(day_of("starttime").alias("date"), F.col("tripduration").alias("duration"))
+
+
 def trips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip count and mean duration per day."""
     return trips_daily_of(_durations(spark, data_dir))
