@@ -33,8 +33,27 @@ def components(names, linked):
     return labels
 
 
-@pytest.mark.parametrize(("words", "percent", "block"), [(3, 90, 512), (5, 80, 3)])
-def test_similar_documents_match_all_pairs(documents, texts, words, percent, block, monkeypatch):
+@pytest.mark.parametrize("percent", [80, 90])
+def test_pairs_at_the_threshold_meet(percent):
+    random = np.random.default_rng(percent)
+    missed, pairs = 0, 0
+    for size in np.repeat([*range(10, 60, 3), 100, 400, 1500], 150):
+        common = -(-percent * int(size) // 100)
+        grams = random.integers(0, 1 << 64, size, dtype=np.uint64)
+        # The larger set of a pair right at the threshold, or two sets that each have words of their own.
+        own = int(size) - common if random.random() < 0.5 else 0
+        extra = int(100 * common / percent + 1e-9) - common - own
+        one, other = np.sort(grams[: common + own]), np.sort(np.r_[grams[:common], random.integers(0, 1 << 64, max(extra, 0), dtype=np.uint64)])
+        if 100 * common < percent * len(np.union1d(one, other)) or len(one) == len(other) == common:
+            continue
+        pairs += 1
+        missed += not len(np.intersect1d(ngram_join.meeting_keys(one, percent / 100), ngram_join.meeting_keys(other, percent / 100)))
+        assert len(np.intersect1d(ngram_join.first_grams(one, percent / 100), ngram_join.first_grams(other, percent / 100)))
+    assert pairs > 2000 and missed <= pairs / 1000, (missed, pairs)
+
+
+@pytest.mark.parametrize(("words", "percent", "block", "exact"), [(3, 90, 512, False), (5, 80, 3, False), (5, 80, 512, True)])
+def test_similar_documents_match_all_pairs(documents, texts, words, percent, block, exact, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_ROWS", block)
     sets = {}
     for name, text in texts.items():
@@ -43,7 +62,7 @@ def test_similar_documents_match_all_pairs(documents, texts, words, percent, blo
     names = sorted(sets)
     linked = [(a, b) for a in names for b in names if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     want = components(names, linked)
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(documents, words, percent).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(documents, words, percent, exact).collect()}
     assert got == {name: (len(sets[name]), want[name]) for name in names}
 
 

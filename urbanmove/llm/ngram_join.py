@@ -81,6 +81,11 @@ def meeting_keys(grams: np.ndarray, similarity: float) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *keys])
 
 
+def first_grams(grams: np.ndarray, similarity: float) -> np.ndarray:
+    """The lowest hashes of a sorted set, so many that every similar set has one of them among its own lowest."""
+    return grams[: len(grams) - ceil(similarity * len(grams) - 1e-9) + 1]
+
+
 class CountTree:
     """An R-tree, loaded in one go, over count vectors.
 
@@ -144,13 +149,17 @@ def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     return links
 
 
-def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, exact: bool = False) -> DataFrame:
     """Group documents by chains of pairs whose n-gram sets have a Jaccard similarity of at least `percent`.
 
     `documents` has an integer doc_id and text. Returns doc_id, n_shingles (the set's size) and component_id, the smallest
     doc_id of the group. Null, empty and blank texts have no n-grams and are alone, as are documents without an id, which get a
     null component. Repeated rows give a row each.
+
+    With `exact`, documents meet by single n-grams instead of slices, and no link can be missed. This takes a key for one n-gram in
+    ten at 90 percent, and phrases that many documents share make large neighbourhoods.
     """
+    find_keys = first_grams if exact else meeting_keys
     spark = documents.sparkSession
     similarity = percent / 100
 
@@ -158,7 +167,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
         for rows, data, offsets in text_chunks(batches):
             sets = ngram_sets(data, offsets, words)
             digests = [[int(mix(x ^ np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64)) for x in sets] for salt in (0, 1)]
-            keys = pa.array([meeting_keys(x, similarity).view(np.int64) for x in sets], pa.list_(pa.int64()))
+            keys = pa.array([find_keys(x, similarity).view(np.int64) for x in sets], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), pa.array([len(x) for x in sets], pa.int64()), *map(pa.array, digests), keys], ["doc_id", "n_shingles", "digest", "check", "keys"])
 
     folder = new_folder(spark, "ngram-sketches")
