@@ -34,12 +34,17 @@ def _cube(level: int) -> Column:
     return number
 
 
-def _to_cube(level: int) -> Column:
-    """Squared distance from the point (px, py, pz) to the nearest corner, edge or side of the cube `cube`."""
+def _apart(place: Column) -> Column:
+    """Squared distance from the point (px, py, pz) to a place."""
+    return sum((F.col(f"p{a}") - place[a]) * (F.col(f"p{a}") - place[a]) for a in "xyz")
+
+
+def _to_cube(level: int, cube: Column) -> Column:
+    """Squared distance from the point (px, py, pz) to the nearest corner, edge or side of a cube."""
     sides = 1 << (BITS * level)
     total = F.lit(0.0)
     for axis, shift in zip("xyz", (2, 1, 0)):
-        low = F.shiftright("cube", BITS * level * shift) % sides * (2.0 / sides) - 1
+        low = F.shiftright(cube, BITS * level * shift) % sides * (2.0 / sides) - 1
         gap = F.greatest(low - F.col(f"p{axis}"), F.col(f"p{axis}") - low - 2.0 / sides, F.lit(0.0))
         total = total + gap * gap
     return total
@@ -56,14 +61,21 @@ def nearest_place(points: DataFrame, places: DataFrame, point: str, place: str)
     axes = lambda prefix: dict(zip([f"{prefix}{a}" for a in "xyz"], _axes(F.col("latitude"), F.col("longitude"))))
     # Of places in one spot, only the smallest can be the answer.
     spots = located(places).groupBy("latitude", "longitude").agg(F.min(place).alias("place")).withColumns(axes(""))
-    found = located(points).select(F.col(point).alias("point"), "latitude", "longitude").distinct().withColumns(axes("p")).withColumn("cube", F.lit(0).cast("long"))
-    apart = sum((F.col(f"p{a}") - F.col(f"example.{a}")) * (F.col(f"p{a}") - F.col(f"example.{a}")) for a in "xyz")
+    found = located(points).select(F.col(point).alias("point"), "latitude", "longitude").distinct().withColumns(axes("p"))
     position = ["point", "latitude", "longitude", "px", "py", "pz"]
-    for level in range(1, LEVELS + 1):
+
+    # The outermost cubes are few (4096 at most), so each point looks at them in place.
+    outermost = spots.groupBy(_cube(1).alias("cube")).agg(F.min(F.struct("x", "y", "z")).alias("example")).select("cube", "example.*").collect()
+    cubes = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in row.asDict().items()]) for row in outermost])
+    cubes = cubes.cast("array<struct<cube: long, x: double, y: double, z: double>>")
+    reach = F.array_min(F.transform(cubes, _apart))
+    found = found.withColumn("reach", reach).withColumn("cubes", F.filter(cubes, lambda c: _to_cube(1, c["cube"]) <= F.col("reach") + SLACK))
+    found = found.select(*position, F.explode("cubes.cube").alias("cube"))
+    for level in range(2, LEVELS + 1):
         cubes = spots.groupBy(_cube(level - 1).alias("cube"), _cube(level).alias("inner")).agg(F.min(F.struct("x", "y", "z")).alias("example"))
-        found = found.join(cubes, "cube").select(*position, F.col("inner").alias("cube"), apart.alias("reach"))
+        found = found.join(cubes, "cube").select(*position, F.col("inner").alias("cube"), _apart(F.col("example")).alias("reach"))
         reach = F.min("reach").over(Window.partitionBy("point", "latitude", "longitude"))
-        found = found.withColumn("reach", reach).where(_to_cube(level) <= F.col("reach") + SLACK).select(*position, "cube")
+        found = found.withColumn("reach", reach).where(_to_cube(level, F.col("cube")) <= F.col("reach") + SLACK).select(*position, "cube")
     last = spots.select(_cube(LEVELS).alias("cube"), "place", F.col("latitude").alias("place_latitude"), F.col("longitude").alias("place_longitude"))
     km = haversine_km("latitude", "longitude", "place_latitude", "place_longitude")
     best = found.join(last, "cube").groupBy("point").agg(F.min(F.struct(km.alias("km"), "place")).alias("best"))
