@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows
 from urbanmove.functions import parse_count
 from urbanmove.operators.aggregates import band_counts, many_band_counts, parse_bands
+from urbanmove.operators.joins import join_groups
 from urbanmove.operators.nearest import nearest_place
 from urbanmove.operators.windows import long_running_total, prefix_sums, running_total
 
@@ -73,3 +74,14 @@ def test_strict_counts_name_the_source_and_the_text(spark):
     with pytest.raises(PySparkException, match="unreadable count in table.n: '1,234'"):
         strict.collect()
     assert df.limit(4).select(parse_count("n", "table.n")).count() == 4
+
+
+@pytest.mark.parametrize("rows", [0, 40, 6000])
+def test_large_groups_are_joined_in_place(spark, rows):
+    # A third of the rows share one key, and some have none.
+    df = spark.range(rows).select(F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 11 > 0, F.col("id") % 2500).alias("key"), "id")
+    groups = df.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    want = df.join(groups, "key")
+    got = join_groups(df, groups, ["key"], "n", rows)
+    assert got.columns == want.columns
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])

@@ -82,6 +82,26 @@ def attach_group_count(df: DataFrame, keys, name: str = "group_rows") -> DataFra
     return df.join(sizes, list(keys), "inner")
 
 
+LARGE_GROUPS = 1000
+"""Groups that can be larger than this part of all rows, at most: few enough to send to every task."""
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys, size: str, total: int) -> DataFrame:
+    """Inner join of raw rows with one row per group, in which no task gets all rows of a large group.
+
+    ``size`` is a column of ``groups`` with the number of ``rows`` in each group, and ``total`` is at least
+    the number of all rows. Fewer than ``LARGE_GROUPS`` groups can hold more than ``total / LARGE_GROUPS``
+    rows. These are broadcast, so their rows stay where they are; only the rest is shuffled.
+    Groups that aren't listed vanish, as do null keys.
+    """
+    keys = list(keys)
+    is_large = F.col(size) > total / LARGE_GROUPS
+    large = groups.filter(is_large)
+    in_place = rows.join(F.broadcast(large), keys)
+    rest = rows.join(F.broadcast(large.select(*keys)), keys, "left_anti")
+    return in_place.unionByName(rest.join(groups.filter(~is_large), keys))
+
+
 def reuse_once(series: DataFrame) -> DataFrame:
     """Materialise a small aggregated series before it is used twice.
 
