@@ -10,6 +10,7 @@ from tests.support import assert_same_rows
 from urbanmove.plans.ingest import bike_readings_of
 from urbanmove.sources import tables
 from urbanmove.sources.schemas import BIKE_COUNTS
+from urbanmove.sources.storage import current_version
 from urbanmove.streaming import changelog, jobs
 
 
@@ -44,3 +45,26 @@ def test_trip_stream_rerun_keeps_the_same_result(spark, sf0001):
     first = jobs.trips_stream_hourly(spark, sf0001).collect()
     again = jobs.trips_stream_hourly(spark, sf0001).collect()
     assert_same_rows([tuple(r) for r in first], [tuple(r) for r in again])
+
+
+def test_stored_state_and_later_batches_give_the_same_totals(spark, data_root):
+    src = tables.bike_counts(spark, os.path.join(data_root, "odd"))
+    folder, root = (tempfile.mkdtemp(prefix="urbanmove-stream-", dir="/tmp") for _ in range(2))
+    state = (["site", "date"], ["readings", "nulls", "total"], jobs.SITE_DAY_SCHEMA)
+    for part in range(4):
+        src.filter(F.col("id") % 4 == part).coalesce(1).write.mode("append").parquet(folder)
+        stream = changelog.stream_table(spark, folder, BIKE_COUNTS, batch_bytes=1)
+        changelog.run_to_changelog(jobs.site_day_updates(stream), root, f"compacted_{part}")
+        changelog.compact_changes(spark, root, *state, after=2)
+    assert current_version(spark, f"{root}/state") is not None
+    want = spark.read.schema(jobs.SITE_DAY_SCHEMA).parquet(f"{root}/changes").groupBy("site", "date").agg(F.max("readings"), F.max("nulls"))
+    got = changelog.current_state(spark, root, *state)
+    assert_same_rows([tuple(r)[:4] for r in got.collect()], [tuple(r) for r in want.collect()])
+    assert got.agg(F.sum("readings")).first()[0] == src.select("id").distinct().count()
+
+
+def test_a_batch_takes_as_many_files_as_fit(spark, sf0001):
+    folder, root = (tempfile.mkdtemp(prefix="urbanmove-stream-", dir="/tmp") for _ in range(2))
+    tables.bike_counts(spark, sf0001).repartition(6).write.mode("append").parquet(folder)
+    changelog.run_to_changelog(jobs.site_day_updates(changelog.stream_table(spark, folder, BIKE_COUNTS)), root, "one_batch")
+    assert len([x for x in os.listdir(f"{root}/changes") if x.startswith("batch_id=")]) == 1

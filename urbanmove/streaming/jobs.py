@@ -20,7 +20,7 @@ from urbanmove.functions import try_parse_reading_time
 from urbanmove.sources import tables
 from urbanmove.sources.schemas import BIKE_COUNTS, BIKE_TRIPS
 from urbanmove.sources.workspace import job_folder
-from urbanmove.streaming.changelog import current_state, run_to_changelog, stream_table
+from urbanmove.streaming.changelog import compact_changes, current_state, run_to_changelog, stream_table
 
 SITE_DAY_SCHEMA = T.StructType(
     [
@@ -88,13 +88,19 @@ def station_hour_updates(trips: DataFrame) -> DataFrame:
     return hourly.select(F.col("w.start").alias("window_start"), "start_station_id", "trips")
 
 
+def _run(spark: SparkSession, updates: DataFrame, root: str, name: str, keys: list[str], values: list[str], schema: T.StructType) -> DataFrame:
+    """Take in what has arrived since the last run, and return the current totals."""
+    run_to_changelog(updates, root, name)
+    compact_changes(spark, root, keys, values, schema)
+    return current_state(spark, root, keys, values, schema)
+
+
 def bike_counts_stream_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and day bicycle totals from the readings stream, late readings included."""
     path = tables.table_path(data_dir, "bike_counts")
     root = job_folder(spark, "bike_counts_stream", path)
     updates = site_day_updates(stream_table(spark, path, BIKE_COUNTS))
-    run_to_changelog(updates, root, "bike_counts_stream_daily")
-    return current_state(spark, root, ["site", "date"], ["readings", "nulls", "total"], SITE_DAY_SCHEMA)
+    return _run(spark, updates, root, "bike_counts_stream_daily", ["site", "date"], ["readings", "nulls", "total"], SITE_DAY_SCHEMA)
 
 
 def trips_stream_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +108,7 @@ def trips_stream_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     path = tables.table_path(data_dir, "bike_trips")
     root = job_folder(spark, "trips_stream", path)
     updates = hourly_trip_updates(stream_table(spark, path, BIKE_TRIPS))
-    run_to_changelog(updates, root, "trips_stream_hourly")
-    state = current_state(spark, root, ["window_start"], ["trips", "duration_sum"], HOUR_SCHEMA)
+    state = _run(spark, updates, root, "trips_stream_hourly", ["window_start"], ["trips", "duration_sum"], HOUR_SCHEMA)
     return state.select("window_start", "trips", (F.col("duration_sum") / F.col("trips")).alias("avg_duration"))
 
 
@@ -112,5 +117,4 @@ def trips_stream_hourly_by_station(spark: SparkSession, data_dir: str) -> DataFr
     path = tables.table_path(data_dir, "bike_trips")
     root = job_folder(spark, "station_trips_stream", path)
     updates = station_hour_updates(stream_table(spark, path, BIKE_TRIPS))
-    run_to_changelog(updates, root, "trips_stream_hourly_by_station")
-    return current_state(spark, root, ["window_start", "start_station_id"], ["trips"], STATION_HOUR_SCHEMA)
+    return _run(spark, updates, root, "trips_stream_hourly_by_station", ["window_start", "start_station_id"], ["trips"], STATION_HOUR_SCHEMA)
