@@ -202,10 +202,10 @@ def peak_trips_daily_of(trips: DataFrame) -> DataFrame:
             )
         )
     )
-    moments = reuse_once(ends.groupBy("at").agg(F.sum("change").alias("change")).withColumn("date", F.to_date("at")))
+    ends = ends.withColumn("date", F.to_date("at"))
 
     by_date = Window.orderBy("date")
-    days = moments.groupBy("date").agg(F.sum("change").alias("change")).select(
+    days = ends.groupBy("date").agg(F.sum("change").alias("change")).select(
         F.col("date").alias("first"),
         F.coalesce(F.lead("date").over(by_date), F.date_add("date", 1)).alias("next"),
         F.sum("change").over(by_date).alias("after"),
@@ -218,7 +218,7 @@ def peak_trips_daily_of(trips: DataFrame) -> DataFrame:
         "date",
     )
 
-    changes = moments.unionByName(midnights).groupBy("date", "at").agg(F.sum("change").alias("change"))
+    changes = ends.unionByName(midnights).groupBy("date", "at").agg(F.sum("change").alias("change"))
     changes = changes.withColumn("minute", F.hour("at") * 60 + F.minute("at"))
     inside = F.sum("change").over(Window.partitionBy("date", "minute").orderBy("at"))
     minutes = changes.withColumn("level", inside).groupBy("date", "minute").agg(
