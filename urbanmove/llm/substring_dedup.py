@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from urbanmove.llm.groups import map_groups
 from urbanmove.llm.text import RollingHash, mix, text_chunks
+from urbanmove.operators.joins import join_groups
 from urbanmove.sources.workspace import new_folder
 
 ANCHOR_BYTES = 24
@@ -112,17 +113,18 @@ def repeated_spans(texts: DataFrame, length: int, max_contexts: int = MAX_CONTEX
     _samples(texts, length).write.parquet(folder)
     samples = spark.read.parquet(folder)
     # Most anchors are met once; what follows works on the few others.
-    frequent = samples.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    met_again = samples.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     folder = new_folder(spark, "substring-samples")
-    samples.join(frequent, "anchor", "left_semi").write.parquet(folder)
+    join_groups(samples, met_again, ["anchor"], "n", samples.count()).drop("n").write.parquet(folder)
     samples = spark.read.parquet(folder)
+    total = samples.count()
     contexts = samples.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("example"))
-    twice = contexts.where("n > 1").select("anchor", "context")
-    whole = samples.join(twice, ["anchor", "context"], "left_semi").select("row", "first", "last")
+    twice = contexts.where("n > 1").select("anchor", "context", "n")
+    whole = join_groups(samples, twice, ["anchor", "context"], "n", total).select("row", "first", "last")
 
     # Different contexts of one anchor: an example of each is enough, as equal contexts are repeated anyway.
     shared = contexts.groupBy("anchor").agg(F.count("*").alias("contexts")).where("contexts > 1")
-    borders = contexts.join(shared, "anchor").select("example.*", "anchor", (F.col("contexts") > max_contexts).alias("frequent"))
+    borders = join_groups(contexts, shared, ["anchor"], "contexts", total).select("example.*", "anchor", (F.col("contexts") > max_contexts).alias("frequent"))
     wanted = borders.groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "last", "frequent")).alias("cuts"))
     cut_texts = texts.join(wanted, "row")
 
