@@ -6,6 +6,8 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -155,6 +157,24 @@ def test_mixture_fills_its_budget_without_exceeding_it(documents, true_counts, s
         assert len(rows) == documents.count()
 
 
+@settings(deadline=None, max_examples=80)
+@given(st.lists(st.integers(0, 40), max_size=60))
+def test_best_fit_matches_a_search_of_all_sequences(lengths):
+    costs = {10: 12, 20: 21, 40: 50}
+    rooms: list[list[int]] = []  # room left and tokens held, for each sequence
+    for length in sorted(lengths, reverse=True):
+        best = min((x for x in rooms if x[0] >= length), default=None)
+        if best is None:
+            best = [min((x for x in costs if x >= length), key=lambda x: costs[x] / x), 0]
+            rooms.append(best)
+        best[0] -= length
+        best[1] += length
+    numbers, places, sizes = packing.best_fit(lengths, costs)
+    used = np.bincount(numbers, lengths, len(sizes)).astype(int) if lengths else np.zeros(0, int)
+    assert sorted(used.tolist()) == sorted(tokens for _, tokens in rooms)
+    assert sizes.tolist() == [min(x for x in costs if x >= tokens) for tokens in used]
+
+
 def test_packing_places_every_token_once(documents, true_counts, no_documents):
     costs = {64: 70, 256: 270, 1024: 1200}
     rows = packing.pack_documents(documents, costs).collect()

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -87,6 +88,24 @@ def test_cutting_nothing_from_no_documents(no_documents):
     assert substring_dedup.remove_repeated(no_documents, 60).count() == 0
 
 
+def test_licence_findings_match_a_word_by_word_search(spark, documents, texts):
+    # Made-up texts that mix the words of the phrases with others.
+    rnd = random.Random(4)
+    parts = ["CC", "by", "cc  BY", "general", "Public", "license", "all rights", "reserved", "all", "é", "cc-by!", "x9", "\n", "byé"]
+    mixed = {1000 + i: rnd.choice([" ", ", ", "-"]).join(rnd.choices(parts, k=rnd.randint(0, 60))) for i in range(200)} | {2000: "cc by " * 50_000}
+    made = spark.createDataFrame(list(mixed.items()), "doc_id long, text string").unionByName(documents.select("doc_id", "text"))
+    got = {r.doc_id: r for r in license_scan.scan_licences(made).collect()}
+    assert got.keys() == mixed.keys() | texts.keys()
+    for name, text in (texts | mixed).items():
+        lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+        found = [(i, label) for phrase, label in license_scan.BASE_PHRASES.items() for i in range(len(words)) if words[i : i + phrase.count(" ") + 1] == phrase.split()]
+        places, row = [i for i, _ in found], got[name]
+        assert row[1:6] == (len(words), len(found), min(places, default=None), max(places, default=None), ",".join(sorted({label for _, label in found})))
+        assert set(filter(None, row.base_labels.split(","))) <= set(row.labels.split(",")) and 0 <= row.score <= 1
+    assert license_scan.scan_licences(made.limit(0)).count() == 0
+
+
 def test_licence_phrases_and_places():
     scan = lambda text: license_scan.scan_text(license_scan.phrase_automaton(), text)
     assert scan("") == (0, 0, None, None, "", "", 1.0)
