@@ -89,3 +89,41 @@ def test_quantiles_respect_rank_error(spark, sf001):
         for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert (v < got).sum() <= (q + 0.01) * n
             assert (v <= got).sum() >= (q - 0.01) * n
+
+
+def test_rides_together_across_cells_and_midnight(spark):
+    import datetime as dt
+    import random
+
+    from urbanmove.plans.trip_analytics import rides_together_daily_of
+
+    random.seed(5)
+    midnight = dt.datetime(2020, 3, 2)
+    rows = []
+    for _ in range(600):
+        start = midnight + dt.timedelta(milliseconds=1000 * random.randint(-1500, 1500))
+        rows.append((random.randint(1, 3), random.randint(1, 2), random.randint(1, 40), start, start + dt.timedelta(seconds=random.randint(0, 600))))
+    rows.append((9, 9, 1, midnight - dt.timedelta(seconds=30), midnight + dt.timedelta(seconds=90)))
+    rows.append((9, 9, 2, midnight + dt.timedelta(seconds=30), midnight + dt.timedelta(seconds=150)))
+    near = lambda a, b: abs((a - b).total_seconds()) <= 60
+    want = {}
+    for one in rows:
+        met = any(one[:2] == o[:2] and one[2] != o[2] and near(one[3], o[3]) and near(one[4], o[4]) for o in rows)
+        trips, together = want.get(one[3].date(), (0, 0))
+        want[one[3].date()] = (trips + 1, together + met)
+    df = spark.createDataFrame(rows, "start_station_id long, end_station_id long, bikeid long, starttime timestamp_ntz, stoptime timestamp_ntz")
+    assert {r.date: (r.trips, r.together) for r in rides_together_daily_of(df).collect()} == want
+
+
+def test_lone_rides_are_not_compared(spark, monkeypatch):
+    import datetime as dt
+
+    from urbanmove.plans import trip_analytics
+
+    stored = []
+    monkeypatch.setattr(trip_analytics, "reuse_once", lambda df: stored.append(df.count()) or df)
+    noon = dt.datetime(2020, 3, 2, 12)
+    rows = [(1, 2, i, noon + dt.timedelta(minutes=2 * i), noon + dt.timedelta(minutes=2 * i + 9)) for i in range(50)]
+    df = spark.createDataFrame(rows, "start_station_id long, end_station_id long, bikeid long, starttime timestamp_ntz, stoptime timestamp_ntz")
+    assert [(r.trips, r.together) for r in trip_analytics.rides_together_daily_of(df).collect()] == [(50, 0)]
+    assert stored == [0]
