@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from urbanmove.operators import joins
 from urbanmove.operators.aggregates import CODED_DURATION_BANDS, band_counts, sum_measures
 from urbanmove.operators.windows import running_total, trailing_mean
 
@@ -223,3 +225,15 @@ def test_pagerank_matches_power_iteration_on_random_graphs(spark, edges):
     ranks = {row.node: row.rank for row in got.collect()}
     for n in nodes:
         assert abs(ranks[n] - r[idx[n]]) < 1e-8
+
+
+@pytest.mark.parametrize("most_repeated", [0, 100])
+def test_copies_are_counted_wherever_they_are(spark, monkeypatch, most_repeated):
+    monkeypatch.setattr(joins, "MOST_REPEATED", most_repeated)
+    rows = [(i % 70, None if i % 3 else "x", -0.0 if i % 2 else 0.0) for i in range(100)] + [(None, None, None)] * 3
+    df = spark.createDataFrame(rows, "a int, b string, c double").repartition(5)
+    want = {}
+    for row in rows:
+        want[row] = want.get(row, 0) + 1
+    got = [(tuple(r[:3]), r.n) for r in joins.count_copies(df, "n").collect()]
+    assert len(got) == len(want) and dict(got) == want

@@ -112,3 +112,12 @@ def test_reports_resume_after_a_stop(spark, sf0001):
     assert_same_rows(collect(stored), collect(subway.turnstile_vs_cases(spark, sf0001)))
     counts = {r.result: r.rows for r in done.collect()}
     assert counts["trips_vs_cases"] == trips.trips_vs_cases(spark, sf0001).count()
+
+
+def test_loading_trips_shuffles_only_hashes(spark, sf001):
+    raw = tables.bike_trips(spark, sf001)
+    loaded = ingest.count_copies(ingest.validated_trips_of(raw), "copies")
+    plan = loaded._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if " Exchange hashpartitioning" in line]
+    # Whole rows are moved only where their hash repeats.
+    assert len(shuffled) == 1 and "LeftSemi" in plan.split(" Exchange hashpartitioning")[1]
