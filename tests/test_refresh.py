@@ -111,3 +111,19 @@ def test_delimited_rows_are_sorted(spark, tmp_path):
     sinks.write_delimited(df, str(tmp_path / "out"), ["n"])
     lines = [line for name in sorted(os.listdir(tmp_path / "out")) if name.startswith("part") for line in (tmp_path / "out" / name).read_text().splitlines()]
     assert [int(line.split(",")[0]) for line in lines] == list(range(101)) and lines[37] == '37,"a,1",'
+
+
+def test_large_files_are_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("id,name\n" + "".join(f'{i},"a, ""{i}"""\n' for i in range(3000)) + "x\n")
+    (tmp_path / "breaks.csv").write_text('id,name\n1,"a\nb"\n\n2,c\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        rows, broken = read_csv_mixed(spark, str(tmp_path), ["id", "name"])
+        tasks = rows.where(F.col("name").startswith("a, ")).select(F.spark_partition_id()).distinct().count()
+        got = {tuple(r) for r in rows.collect()}
+        assert [r.line for r in broken.collect()] == ["x"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks > 3
+    assert got == {(str(i), f'a, "{i}"') for i in range(3000)} | {("1", "a\nb"), ("2", "c")}

@@ -62,6 +62,8 @@ def read_csv_many(spark: SparkSession, paths, columns=None) -> DataFrame:
 
 
 BROKEN_LINE = "_broken_line"
+WHOLE_LINE = r'\A(?![\x00-\x20]+\z)(?:"(?:[^"]++|"")*+"|[^",]*+)(?:,(?:"(?:[^"]++|"")*+"|[^",]*+))*+\z'
+"""A line that ends outside quotes, so that the next one is a row of its own."""
 
 
 def plain_name(name: str) -> str:
@@ -76,12 +78,19 @@ def read_csv_mixed(spark: SparkSession, folder: str, columns: list[str]) -> tupl
     ``columns`` is an error. Fields keep their text, line breaks included; empty
     ones are null. A line with fewer fields than its header is broken: it is left
     out of the table and returned with its file and the number of fields that are filled.
+    Many tasks share a large file, unless it has line breaks within fields.
     """
     headers: dict[str, list[str]] = {}
     for path, line in first_lines(spark, folder):
         headers.setdefault(line, []).append(path)
-    read, broken = [], []
-    for line, paths in headers.items():
+    jvm = spark.sparkContext._jvm
+    lines = spark.read.text([path for paths in headers.values() for path in paths]) if headers else None
+    open_ended = lines.where(~F.col("value").rlike(WHOLE_LINE)).select("_metadata.file_path").distinct().collect() if headers else []
+    undivided = {jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row.file_path)).toString() for row in open_ended}
+    read = []
+    for line, undividable, paths in [
+        (line, kind, some) for line, paths in headers.items() for kind in (False, True) if (some := [path for path in paths if (path in undivided) == kind])
+    ]:
         fields = next(csv.reader([line]), [])
         names = {plain_name(name): f"c{i}" for i, name in enumerate(fields)}
         missing = [c for c in columns if plain_name(c) not in names]
@@ -90,7 +99,7 @@ def read_csv_mixed(spark: SparkSession, folder: str, columns: list[str]) -> tupl
         schema = ", ".join([*(f"c{i} string" for i in range(len(fields))), f"{BROKEN_LINE} string"])
         # Without pruning, a line's fields are counted whatever columns are asked for.
         reader = spark.read.schema(schema).option("columnPruning", False)
-        df = reader.csv(paths, header=True, escape='"', multiLine=True, mode="PERMISSIVE", columnNameOfCorruptRecord=BROKEN_LINE)
+        df = reader.csv(paths, header=True, escape='"', multiLine=undividable, mode="PERMISSIVE", columnNameOfCorruptRecord=BROKEN_LINE)
         filled = sum(F.col(f"c{i}").isNotNull().cast("int") for i in range(len(fields)))
         read.append(df.select(*[F.col(names[plain_name(c)]).alias(c) for c in columns], BROKEN_LINE, filled.alias("__filled"), F.col("_metadata.file_path").alias("__file")))
     if not read:
