@@ -121,3 +121,17 @@ def test_loading_trips_shuffles_only_hashes(spark, sf001):
     shuffled = [line for line in plan.splitlines() if " Exchange hashpartitioning" in line]
     # Whole rows are moved only where their hash repeats.
     assert len(shuffled) == 1 and "LeftSemi" in plan.split(" Exchange hashpartitioning")[1]
+
+
+def test_partitions_are_written_without_a_sort(spark, tmp_path):
+    before = spark.conf.get(storage.OPEN_FILES_KEY, None)
+    with storage.unsorted_writes(spark):
+        assert int(spark.conf.get(storage.OPEN_FILES_KEY)) == storage.OPEN_FILES
+        spark.range(9).selectExpr("id", "id % 3 AS part").write.partitionBy("part").csv(str(tmp_path / "out"))
+    assert spark.conf.get(storage.OPEN_FILES_KEY, None) == before
+    assert spark.read.csv(str(tmp_path / "out")).count() == 9
+
+
+def test_file_report_holds_no_whole_rows(spark, sf0001):
+    plan = ingest.trip_file_report_of(tables.bike_trips(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan
