@@ -143,8 +143,9 @@ def station_dimension_of(trips: DataFrame) -> DataFrame:
 def station_morning_stock_of(trips: DataFrame) -> DataFrame:
     """Bikes and free docks that each station needs at midnight to get through each day.
 
-    Arrivals less departures are summed per moment and added up over the day;
-    the lowest and highest balance tell what must be there in the morning.
+    Arrivals less departures are added up over the day, those of one moment
+    together; the lowest and highest balance tell what must be there in the
+    morning. Trips are shuffled once, by station and day.
     """
     events = trips.select(
         F.inline(
@@ -154,9 +155,10 @@ def station_morning_stock_of(trips: DataFrame) -> DataFrame:
             )
         )
     )
-    moments = events.filter("station_id is not null").groupBy("station_id", F.to_date("at").alias("date"), "at").agg(F.sum("change").alias("change"))
-    balance = F.sum("change").over(Window.partitionBy("station_id", "date").orderBy("at"))
-    days = moments.withColumn("balance", balance).groupBy("station_id", "date").agg(F.min(F.struct("balance", "at")).alias("low"), F.max("balance").alias("high"))
+    events = events.filter("station_id is not null").withColumn("date", F.to_date("at"))
+    up_to_moment = Window.partitionBy("station_id", "date").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    balances = events.withColumn("balance", F.sum("change").over(up_to_moment))
+    days = balances.groupBy("station_id", "date").agg(F.min(F.struct("balance", "at")).alias("low"), F.max("balance").alias("high"))
     zero = F.lit(0).cast("long")
     return days.select(
         "station_id",
