@@ -201,32 +201,26 @@ def bike_relocations_of(trips: DataFrame) -> DataFrame:
     Consecutive pairs inside one start day come from a window over
     (bike, day); the pair that crosses into a new day comes from a second
     window over one summary row per (bike, day). No task ever holds all of a
-    busy bike's trips, only one day of them.
+    busy bike's trips, only one day of them, and trips are shuffled once.
     """
     t = trips.select("bikeid", "starttime", "stoptime", "start_station_id", "end_station_id").withColumn(
         "day", F.to_date("starttime")
     )
+
+    def moved(end, start) -> "F.Column":
+        return F.when(end != start, 1).otherwise(0)  # 0 as well if either is unknown
+
     within = Window.partitionBy("bikeid", "day").orderBy(*_trip_order())
-    same_day = t.withColumn("prev_end", F.lag("end_station_id").over(within)).select(
-        "bikeid", "day", "prev_end", F.col("start_station_id").alias("next_start")
-    )
-    per_day = t.groupBy("bikeid", "day").agg(
-        F.min(F.struct(_order_struct().alias("o"), F.col("start_station_id").alias("v"))).alias("first"),
-        F.max(F.struct(_order_struct().alias("o"), F.col("end_station_id").alias("v"))).alias("last"),
+    per_day = (
+        t.withColumn("moved", moved(F.lag("end_station_id").over(within), F.col("start_station_id")))
+        .groupBy("bikeid", "day")
+        .agg(F.sum("moved").alias("moved"), F.min(_order_struct()).alias("first"), F.max(_order_struct()).alias("last"))
+        .select("bikeid", "day", "moved", F.col("first.s").alias("first_start"), F.col("last.e").alias("last_end"))
     )
     days = Window.partitionBy("bikeid").orderBy("day")
-    cross_day = per_day.select(
-        "bikeid",
-        "day",
-        F.lag(F.col("last.v")).over(days).alias("prev_end"),
-        F.col("first.v").alias("next_start"),
-    )
-    pairs = same_day.unionByName(cross_day).filter(
-        F.col("prev_end").isNotNull() & F.col("next_start").isNotNull() & (F.col("prev_end") != F.col("next_start"))
-    )
-    return pairs.groupBy(F.col("day").alias("date")).agg(
-        F.count(F.lit(1)).alias("relocations"), F.countDistinct("bikeid").alias("bikes")
-    )
+    overnight = moved(F.lag("last_end").over(days), F.col("first_start"))
+    bike_days = per_day.select("bikeid", F.col("day").alias("date"), (F.col("moved") + overnight).alias("moved"))
+    return bike_days.filter("moved > 0").groupBy("date").agg(F.sum("moved").alias("relocations"), F.count("bikeid").alias("bikes"))
 
 
 def station_pairs_of(trips: DataFrame) -> DataFrame:
