@@ -237,3 +237,11 @@ def test_copies_are_counted_wherever_they_are(spark, monkeypatch, most_repeated)
         want[row] = want.get(row, 0) + 1
     got = [(tuple(r[:3]), r.n) for r in joins.count_copies(df, "n").collect()]
     assert len(got) == len(want) and dict(got) == want
+
+
+def test_each_task_compares_few_hashes(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HASHES_PER_TASK", 50)
+    df = spark.range(1000).selectExpr("id % 990 AS a").repartition(1)
+    hashes = joins.repeated_hashes(df)
+    assert hashes.rdd.getNumPartitions() == 21
+    assert hashes.count() == 10
