@@ -1,7 +1,7 @@
 """From raw documents to training sequences: filter, de-duplicate, mix and pack a corpus.
 
 Every stage takes the documents that the one before it kept. Its result is written to the shared workspace and read
-again, so a lost executor never sets the work back by more than a stage.
+again, so a lost executor never sets the work back by more than a stage. Texts go to the Python workers a few MB at a time.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanmove.llm import mixing, ngram_join, packing, repetition_quality, substring_dedup, token_store
+from urbanmove.sources.storage import small_batches
 from urbanmove.sources.workspace import new_folder
 
 REPEAT_BYTES = 200
@@ -25,12 +26,14 @@ def drop_repetitive(spark: SparkSession, documents: DataFrame, data_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles."""
-    return ngram_join.keep_one_of_each_group(documents)
+    with small_batches(spark):
+        return ngram_join.keep_one_of_each_group(documents)
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages that occur elsewhere too; n_chars counts what is left."""
-    cut = substring_dedup.remove_repeated(documents, REPEAT_BYTES)
+    with small_batches(spark):
+        cut = substring_dedup.remove_repeated(documents, REPEAT_BYTES)
     left = {"text": F.col("cut.text"), "n_chars": F.length("cut.text").cast("long")}
     return cut.select(*[(left[name] if name in left else cut["document"][name]).alias(name) for name in documents.columns])
 
@@ -38,7 +41,8 @@ def cut_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: s
 def mix_to_weights(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents in the proportions that the mixture asks for, each once at most; n_tokens counts their tokens."""
     folder = new_folder(spark, "token-counts")
-    token_store.count_tokens(documents, lean=True).write.parquet(folder)
+    with small_batches(spark):
+        token_store.count_tokens(documents, lean=True).write.parquet(folder)
     return mixing.mix_sources(spark.read.parquet(folder), MIXED_SHARE).select("document.*")
 
 
@@ -61,6 +65,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     for _, stage in STAGES:
         folder = new_folder(spark, "corpus-pipeline")
-        stage(spark, documents, data_dir).write.parquet(folder)
+        with small_batches(spark):
+            stage(spark, documents, data_dir).write.parquet(folder)
         documents = spark.read.parquet(folder)
     return documents

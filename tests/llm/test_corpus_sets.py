@@ -5,6 +5,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from urbanmove.llm import mixing, ngram_join, packing, url_filter, vector_neardup
+from urbanmove.sources import storage
 
 
 @pytest.fixture(scope="session")
@@ -199,6 +201,21 @@ def test_token_counts_are_handed_on(spark, documents, true_counts):
     assert packed.where("n_tokens != 3").count() == 0
 
 
+def test_workers_get_few_long_texts_at_once(spark, tmp_path, monkeypatch):
+    before = spark.conf.get(storage.BATCH_BYTES_KEY, None)
+
+    def batch_sizes(documents, lean):
+        return documents.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [len(x)]}) for x in batches), "n long")
+
+    monkeypatch.setattr(corpus_pipeline.token_store, "count_tokens", batch_sizes)
+    monkeypatch.setattr(corpus_pipeline, "new_folder", lambda spark, job: str(tmp_path / job))
+    monkeypatch.setattr(corpus_pipeline.mixing, "mix_sources", lambda counted, share: counted.select(F.struct("n").alias("document")))
+    texts = spark.range(3000, numPartitions=1).select(F.repeat(F.lit("word "), F.lit(2000)).alias("text"))  # 30 MB in all
+    sizes = [r.n for r in corpus_pipeline.mix_to_weights(spark, texts, "").collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 500
+    assert spark.conf.get(storage.BATCH_BYTES_KEY, None) == before
+
+
 def test_character_counts_follow_the_cut_texts(spark, documents):
     counted = documents.withColumn("n_chars", F.length("text").cast("long"))
     cut = corpus_pipeline.cut_repeated_passages(spark, counted, "")
