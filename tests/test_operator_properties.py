@@ -245,3 +245,17 @@ def test_each_task_compares_few_hashes(spark, monkeypatch):
     hashes = joins.repeated_hashes(df)
     assert hashes.rdd.getNumPartitions() == 21
     assert hashes.count() == 10
+
+
+@pytest.mark.parametrize("most_repeated", [0, 1000])
+def test_rows_are_dealt_out_before_they_are_compared(spark, monkeypatch, most_repeated):
+    monkeypatch.setattr(joins, "MOST_REPEATED", most_repeated)
+    monkeypatch.setattr(joins, "HASHES_PER_TASK", 50)
+    monkeypatch.setattr(joins, "MANY_COPIES", 20)
+    # One row has 100 copies, 300 have two and 100 have none.
+    df = spark.range(800).selectExpr("CASE WHEN id < 100 THEN -1 WHEN id < 700 THEN id % 300 ELSE id END AS a", "'x' AS b").repartition(3)
+    copies = joins.count_copies(df, "n")
+    assert {r.a: r.n for r in copies.collect()} == {-1: 100} | dict.fromkeys(range(300), 2) | dict.fromkeys(range(700, 800), 1)
+    assert copies.count() == 401
+    plan = copies._jdf.queryExecution().executedPlan().toString()
+    assert f", {15 if most_repeated else 17}), REPARTITION_BY_NUM" in plan
