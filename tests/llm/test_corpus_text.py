@@ -4,15 +4,18 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from urbanmove.llm import license_scan, repetition_quality, substring_dedup, token_store, toxicity
+from urbanmove.llm.text import text_chunks
 
 
 def test_repetition_measures_match_counting(documents, texts):
@@ -163,3 +166,14 @@ def test_toxicity_is_learned_from_positives_and_unlabelled_text(spark):
     assert scores[400] == scores[401] < 0.5
     none = toxicity.train_toxicity_model(documents, labels.where("toxic = 0"))
     assert toxicity.score_toxicity(documents, none).where("score > 0.5").count() == 0
+
+
+def test_quality_rules_hold_little_of_a_batch_at_once():
+    words = np.random.default_rng(3).integers(0, 5000, (2000, 400))
+    texts = pa.record_batch({"text": [" ".join(map(str, row)) for row in words]})  # 4 MB
+    tracemalloc.start()
+    for _, data, offsets in text_chunks([texts]):
+        repetition_quality._measure(data, offsets, repetition_quality.MIN_REPEAT_WORDS)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 << 20
