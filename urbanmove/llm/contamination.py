@@ -22,10 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanmove.llm.suffixes import PatternSearch
-from urbanmove.llm.text import CHUNK_BYTES, LOWER, byte_table, pieces, spans, text_chunks
+from urbanmove.llm.text import LOWER, byte_table, pieces, spans, text_chunks
 from urbanmove.sources.workspace import new_folder
 
 WINDOW_WORDS = 10
+CHUNK_BYTES = 2 << 20
+"""Bytes of text that are searched together; a longer text is searched in pieces of this size."""
 BLOCK_BYTES = 4 << 20
 """Text of test items that is sent to the tasks at once. A longer item is cut into pieces that overlap by a window."""
 
